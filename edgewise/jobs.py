@@ -21,7 +21,7 @@ from edgewise.operators import naming as NM
 from edgewise.operators import reconcile as R
 from edgewise.operators import stages as ST
 from edgewise.operators import summary as S
-from edgewise.operators.validate import check_edges, split_quarantine, tag_host, validation_report
+from edgewise.operators.validate import tag_host, validation_report
 from edgewise.plans import outputs, payloads, purge, sync
 from edgewise.session import fresh_dir
 from edgewise.sources.tables import load_catalog, load_warehouse, table_path
@@ -263,6 +263,10 @@ def upstream_fanin(spark: SparkSession, root: str) -> DataFrame:
     return S.upstream_fanin(_view(spark, root))
 
 
+def domain_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return S.domain_conflicts(_view(spark, root))
+
+
 def top_hub_objects(spark: SparkSession, root: str) -> DataFrame:
     return G.top_hub_objects(_view(spark, root))
 

@@ -55,3 +55,16 @@ def upstream_fanin(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*[F.col(c).alias(o) for c, o in zip(_DST4, _OUT4)]).agg(
         F.count_distinct(F.struct(*_SRC4)).alias("sources"), F.count(F.lit(1)).alias("edges")
     )
+
+
+def domain_conflicts(edges: DataFrame) -> DataFrame:
+    """Objects (database, schema, name) that edges describe with two or more distinct domains."""
+    ends = edges.select(*[F.col(c).alias(o) for c, o in zip(_SRC4, _OUT4)]).unionByName(
+        edges.select(*[F.col(c).alias(o) for c, o in zip(_DST4, _OUT4)])
+    )
+    return (
+        ends.groupBy("database", "schema", "name")
+        .agg(F.array_sort(F.collect_set("domain")).alias("domains"))
+        .select("database", "schema", "name", "domains", F.size("domains").cast("int").alias("domain_count"))
+        .where(F.col("domain_count") >= 2)
+    )
