@@ -118,7 +118,11 @@ def placeholder_guid(type_name_col: Column, qualified_name_col: Column) -> Colum
 
 
 def iso_text(ts) -> str:
-    """A run timestamp as ``YYYY-MM-DDTHH:MM:SS.ffffff`` text."""
+    """A run timestamp as ``YYYY-MM-DDTHH:MM:SS.ffffff`` text, in UTC when the timestamp carries a zone."""
+    if ts.tzinfo is not None:
+        from datetime import timezone
+
+        ts = ts.astimezone(timezone.utc)
     return ts.strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 

@@ -131,7 +131,7 @@ def plan_processes(
 
     One row per process key, so a rerun against the updated catalog plans nothing.
     """
-    run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or datetime.now(timezone.utc)
     return as_processes(new_linked_processes(edges, catalog, host), run_ts)
 
 

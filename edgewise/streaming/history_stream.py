@@ -319,7 +319,7 @@ def stream_sync_lineage(
     """
     stream = read_access_stream(spark, source_dir, max_files_per_trigger)
     catalog = read_catalog(spark, catalog_path)
-    run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or datetime.now(timezone.utc)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         edges = batch.where(history_edge_filter(batch)).select(*observed_edge_columns())
