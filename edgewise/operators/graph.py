@@ -14,12 +14,13 @@ from the raw tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions import rules
-from edgewise.session import materialize
+from edgewise.session import BROADCAST_ROW_LIMIT, materialize
 
 _OBJ = ("database", "schema", "name")
 _SRC = ("referenced_database", "referenced_schema", "referenced_object_name")
@@ -69,32 +70,45 @@ def _names(objects: DataFrame, id_col: str, prefix: str) -> DataFrame:
     )
 
 
+def _small_side(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint when a count proves it small; otherwise unchanged (shuffled)."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
+
+
 def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Breadth-first reachability: ``(origin, node, hops)`` for every node reachable in one or more hops.
 
     ``starts`` (a column ``origin``) limits the origins; by default every node is
     one. ``hops`` is the length of the shortest path; an origin never reaches
     itself.
+
+    Each round expands only the newest frontier, then removes pairs already
+    reached. The rounds' results are kept as separate checkpointed tables, so
+    no round rewrites what earlier rounds found. The link table is broadcast
+    when a count proves it small, which keeps a hub's frontier from being
+    shuffled onto one task by the expansion join.
     """
     first = links.select(F.col("src").alias("origin"), F.col("dst").alias("node"))
     if starts is not None:
         first = first.join(starts.select("origin").distinct(), "origin", "left_semi")
+    step_links = _small_side(links)
     frontier = materialize(first.distinct())
-    visited = frontier.withColumn("hops", F.lit(1))
+    levels = [frontier.withColumn("hops", F.lit(1))]
     hop = 1
     while True:
+        seen = reduce(DataFrame.unionByName, [lv.select("origin", "node") for lv in levels])
         step = (
-            frontier.join(links, frontier["node"] == links["src"], "inner")
-            .select(frontier["origin"], links["dst"].alias("node"))
+            frontier.join(step_links, frontier["node"] == step_links["src"], "inner")
+            .select(frontier["origin"], step_links["dst"].alias("node"))
             .where(F.col("origin") != F.col("node"))
             .distinct()
-            .join(visited.select("origin", "node"), ["origin", "node"], "left_anti")
+            .join(seen, ["origin", "node"], "left_anti")
         )
         frontier = materialize(step)
         if frontier.isEmpty():
-            return visited
+            return reduce(DataFrame.unionByName, levels)
         hop += 1
-        visited = materialize(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
+        levels.append(frontier.withColumn("hops", F.lit(hop)))
 
 
 def _focus_ids(graph: LineageGraph, pattern: str) -> DataFrame:
