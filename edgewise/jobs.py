@@ -23,7 +23,7 @@ from edgewise.operators import stages as ST
 from edgewise.operators import summary as S
 from edgewise.operators.validate import tag_host, validation_report
 from edgewise.plans import outputs, payloads, purge, sync
-from edgewise.session import fresh_dir
+from edgewise.session import fresh_dir, materialize
 from edgewise.sources.tables import load_catalog, load_warehouse, table_path
 
 HOST = rules.WAREHOUSE_HOST
@@ -35,6 +35,17 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
     return E.lineage_view(w.dependencies, w.stages, w.history)
 
 
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """The view's rows before the union removes duplicates.
+
+    For results that do not count edges (names, plans, lookups, graphs) the
+    duplicates change nothing, and skipping the view's own deduplication
+    saves a full shuffle of the edges.
+    """
+    w = load_warehouse(spark, root)
+    return E.lineage_rows(w.dependencies, w.stages, w.history)
+
+
 # ---------------------------------------------------------------- edges
 
 
@@ -82,15 +93,15 @@ def edge_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def endpoint_names(spark: SparkSession, root: str) -> DataFrame:
-    return NM.endpoint_names(_view(spark, root), HOST)
+    return NM.endpoint_names(_rows(spark, root), HOST)
 
 
 def process_names(spark: SparkSession, root: str) -> DataFrame:
-    return NM.process_names(_view(spark, root), HOST)
+    return NM.process_names(_rows(spark, root), HOST)
 
 
 def plan_processes(spark: SparkSession, root: str) -> DataFrame:
-    return R.plan_processes(_view(spark, root), load_catalog(spark, root), HOST)
+    return R.plan_processes(_rows(spark, root), load_catalog(spark, root), HOST)
 
 
 def reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +117,11 @@ def existing_processes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_catalog_processes(spark: SparkSession, root: str) -> DataFrame:
-    return R.stale_catalog_processes(_view(spark, root), load_catalog(spark, root), HOST)
+    return R.stale_catalog_processes(_rows(spark, root), load_catalog(spark, root), HOST)
 
 
 def lineage_drift(spark: SparkSession, root: str) -> DataFrame:
-    return R.lineage_drift(_view(spark, root), load_catalog(spark, root), HOST)
+    return R.lineage_drift(_rows(spark, root), load_catalog(spark, root), HOST)
 
 
 def duplicate_process_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -118,15 +129,18 @@ def duplicate_process_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return R.catalog_coverage(_view(spark, root), load_catalog(spark, root), HOST)
+    return R.catalog_coverage(_rows(spark, root), load_catalog(spark, root), HOST)
 
 
 def orphan_catalog_entities(spark: SparkSession, root: str) -> DataFrame:
-    return R.orphan_catalog_entities(_view(spark, root), load_catalog(spark, root), HOST)
+    return R.orphan_catalog_entities(_rows(spark, root), load_catalog(spark, root), HOST)
 
 
 def process_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.process_payloads(plan_processes(spark, root), BATCH_SIZE)
+    """Writes the payloads as text files under the checkpoint folder and returns them."""
+    out = materialize(payloads.process_payloads(plan_processes(spark, root), BATCH_SIZE))
+    payloads.write_payloads(out, fresh_dir(spark, "payloads"))
+    return out
 
 
 def catalog_after_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -264,40 +278,40 @@ def upstream_fanin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return S.domain_conflicts(_view(spark, root))
+    return S.domain_conflicts(_rows(spark, root))
 
 
 def top_hub_objects(spark: SparkSession, root: str) -> DataFrame:
-    return G.top_hub_objects(_view(spark, root))
+    return G.top_hub_objects(_rows(spark, root))
 
 
 def upstream_lineage(spark: SparkSession, root: str) -> DataFrame:
-    return G.upstream_lineage(_view(spark, root), rules.FOCUS_PATTERN)
+    return G.upstream_lineage(_rows(spark, root), rules.FOCUS_PATTERN)
 
 
 def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
-    return G.downstream_impact(_view(spark, root), rules.FOCUS_PATTERN)
+    return G.downstream_impact(_rows(spark, root), rules.FOCUS_PATTERN)
 
 
 def lineage_components(spark: SparkSession, root: str) -> DataFrame:
-    return G.lineage_components(_view(spark, root))
+    return G.lineage_components(_rows(spark, root))
 
 
 def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
-    return G.lineage_cycles(_view(spark, root))
+    return G.lineage_cycles(_rows(spark, root))
 
 
 def lineage_levels(spark: SparkSession, root: str) -> DataFrame:
-    return G.lineage_levels(_view(spark, root))
+    return G.lineage_levels(_rows(spark, root))
 
 
 def downstream_reach_counts(spark: SparkSession, root: str) -> DataFrame:
-    return G.downstream_reach_counts(_view(spark, root))
+    return G.downstream_reach_counts(_rows(spark, root))
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     """Writes the closure as a table under the checkpoint folder and returns it."""
-    return outputs.write_closure(_view(spark, root), fresh_dir(spark, "lineage-closure"))
+    return outputs.write_closure(_rows(spark, root), fresh_dir(spark, "lineage-closure"))
 
 
 def hourly_write_volume(spark: SparkSession, root: str) -> DataFrame:
