@@ -214,20 +214,86 @@ def _cyclic_core(links: DataFrame) -> DataFrame:
         size = new_size
 
 
+def _min_reaching(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(id, label)``: for each node the smallest id that reaches it (itself included).
+
+    Labels flow along the links; a node also takes its label's label, which is
+    valid because reachability is transitive and shortens long chains.
+    """
+    labels = nodes.select("id", F.col("id").alias("label"))
+    while True:
+        spread = links.join(labels, links["src"] == labels["id"]).select(links["dst"].alias("id"), "label")
+        merged = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
+        parent = merged.select(F.col("id").alias("label"), F.col("label").alias("parent"))
+        jumped = materialize(
+            merged.join(parent, "label", "left").select(
+                "id", F.least(F.col("label"), F.coalesce("parent", F.col("label"))).alias("label")
+            )
+        )
+        before = labels.select("id", F.col("label").alias("before"))
+        changed = jumped.join(before, "id").where(F.col("label") != F.col("before"))
+        labels = jumped
+        if changed.isEmpty():
+            return labels
+
+
+def strongly_connected(links: DataFrame) -> DataFrame:
+    """``(id, label)`` for every object on a cycle: its strongly connected group, labelled by the smallest member.
+
+    Forward colouring: each node is coloured with the smallest id reaching it;
+    a colour's root (the node whose colour is itself) and the nodes of that
+    colour that reach back to it form one group, found by a backward search
+    that stays inside the colour. Groups found are removed and the rest is
+    coloured again. Nodes that cannot lie on a cycle are trimmed first.
+    """
+    core = _cyclic_core(links)
+    found: list[DataFrame] = []
+    while not core.isEmpty():
+        nodes = core.select(F.col("src").alias("id")).unionByName(core.select(F.col("dst").alias("id"))).distinct()
+        colour = _min_reaching(core, nodes)
+        inside = materialize(
+            core.join(colour.select(F.col("id").alias("src"), F.col("label").alias("c")), "src")
+            .join(colour.select(F.col("id").alias("dst"), F.col("label").alias("dst_c")), "dst")
+            .where(F.col("c") == F.col("dst_c"))
+            .select("src", "dst", "c")
+        )
+        frontier = materialize(colour.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("c")))
+        groups = [frontier]
+        while True:
+            seen = reduce(DataFrame.unionByName, groups)
+            step = (
+                frontier.join(inside, (frontier["id"] == inside["dst"]) & (frontier["c"] == inside["c"]))
+                .select(inside["src"].alias("id"), frontier["c"])
+                .distinct()
+                .join(seen.select("id"), "id", "left_anti")
+            )
+            frontier = materialize(step)
+            if frontier.isEmpty():
+                break
+            groups.append(frontier)
+        members = materialize(reduce(DataFrame.unionByName, groups).withColumnRenamed("c", "label"))
+        found.append(members)
+        gone = members.select("id")
+        core = materialize(
+            core.join(gone.withColumnRenamed("id", "src"), "src", "left_anti").join(
+                gone.withColumnRenamed("id", "dst"), "dst", "left_anti"
+            )
+        )
+    if not found:
+        return links.sparkSession.createDataFrame([], "id bigint, label bigint")
+    return reduce(DataFrame.unionByName, found)
+
+
 def lineage_cycles(edges: DataFrame) -> DataFrame:
     """Objects that feed themselves through a loop, grouped by strongly connected group.
 
-    Two objects share a group when each reaches the other; reachability is
-    computed only on the cyclic core of the graph.
+    Two objects share a group when each reaches the other; groups of one
+    object are left out.
     """
     g = lineage_graph(edges)
-    r = reach(_cyclic_core(g.links)).select("origin", "node")
-    back = r.select(F.col("node").alias("origin"), F.col("origin").alias("node"))
-    mutual = r.join(back, ["origin", "node"], "left_semi")
-    groups = mutual.groupBy("origin").agg(
-        F.least(F.col("origin"), F.min("node")).alias("label"), (F.count(F.lit(1)) + 1).alias("group_size")
-    ).withColumnRenamed("origin", "id")
-    out = groups.join(g.objects, "id").join(_names(g.objects, "label", "group_"), "label")
+    members = strongly_connected(g.links)
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
+    out = members.join(sizes, "label").join(g.objects, "id").join(_names(g.objects, "label", "group_"), "label")
     return out.select(*_OBJ, *[f"group_{c}" for c in _OBJ], F.col("group_size").cast("bigint"))
 
 

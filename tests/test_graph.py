@@ -81,3 +81,26 @@ def test_components_cycles_levels_reach_and_hubs(spark):
     hubs = G.top_hub_objects(e, 3).collect()
     assert [r["rank"] for r in hubs] == [1, 2, 3]
     assert (KEY[tuple(hubs[0][1:4])], hubs[0]["neighbours"]) == ("v", 4)
+
+
+def test_cycles_match_mutual_reachability_on_random_graphs(spark):
+    import random
+
+    rng = random.Random(3)
+    for _ in range(3):
+        names = [f"O{i:02d}" for i in range(25)]
+        links = {(rng.choice(names), rng.choice(names)) for _ in range(45)}
+        rows = [("D", "S", s, "TABLE", "D", "S", t, "TABLE", None, "BY_NAME") for s, t in links]
+        e = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EDGE_COLUMNS))
+        adj = {}
+        for s, t in links:
+            if s != t:
+                adj.setdefault(s, set()).add(t)
+        reach = {n: set(bfs(n, adj)) for n in names}
+        want = {}
+        for n in names:
+            group = {m for m in reach[n] if n in reach[m]} | {n}
+            if len(group) >= 2:
+                want[n] = (min(group), len(group))
+        got = {r["name"]: (r["group_name"], r["group_size"]) for r in G.lineage_cycles(e).collect()}
+        assert got == want
