@@ -148,10 +148,38 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
 
 
 def downstream_reach_counts(edges: DataFrame) -> DataFrame:
-    """For every object, how many distinct objects lie downstream of it at any depth."""
+    """For every object, how many distinct objects lie downstream of it at any depth.
+
+    Members of a strongly connected group reach exactly the same objects, so
+    the count is taken on the condensed graph (each group one node, weighted
+    by its size): reach = (group size - 1) + the sizes of all groups
+    reachable from it. A graph that is mostly one big loop condenses to a
+    small one.
+    """
     g = lineage_graph(edges)
-    counts = reach(g.links).groupBy(F.col("origin").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
-    return g.objects.join(counts, "id", "left").select(*_OBJ, F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach"))
+    members = strongly_connected(g.links)
+    comp = g.objects.select("id").join(members, "id", "left").select(
+        "id", F.coalesce("label", "id").alias("comp")
+    )
+    comp = materialize(comp)
+    sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
+    condensed = (
+        g.links.join(comp.select(F.col("id").alias("src"), F.col("comp").alias("a")), "src")
+        .join(comp.select(F.col("id").alias("dst"), F.col("comp").alias("b")), "dst")
+        .where(F.col("a") != F.col("b"))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .distinct()
+    )
+    below = (
+        reach(materialize(condensed))
+        .join(sizes.select(F.col("comp").alias("node"), "size"), "node")
+        .groupBy(F.col("origin").alias("comp"))
+        .agg(F.sum("size").alias("below"))
+    )
+    counts = comp.join(sizes, "comp").join(below, "comp", "left").select(
+        "id", (F.col("size") - 1 + F.coalesce("below", F.lit(0))).alias("reach")
+    )
+    return g.objects.join(counts, "id").select(*_OBJ, F.col("reach").cast("bigint"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
