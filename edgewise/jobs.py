@@ -252,6 +252,10 @@ def unresolved_stage_references(spark: SparkSession, root: str) -> DataFrame:
     return ST.unresolved_stage_references(w.dependencies, w.stages)
 
 
+def stage_url_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stage_url_conflicts(load_warehouse(spark, root).stages)
+
+
 def stage_ingestion_map(spark: SparkSession, root: str) -> DataFrame:
     w = load_warehouse(spark, root)
     return ST.stage_ingestion_map(w.dependencies, w.stages)

@@ -77,3 +77,30 @@ def unresolved_stage_references(dependencies: DataFrame, stages: DataFrame) -> D
         F.when(F.col("known").isNull(), "missing").otherwise("dropped").alias("status"),
         "dependencies",
     )
+
+
+def stage_url_conflicts(
+    stages: DataFrame, databases: Sequence[str] = rules.PRODUCTION_DATABASES
+) -> DataFrame:
+    """In-scope stage names that point at more than one storage URL.
+
+    Declared lineage matches stages by name only, so a table loaded through
+    such a name gains one stage-load edge per URL; this lists the names, their
+    distinct URLs sorted with NULL (internal stages) last, and how many of
+    their stages are still live.
+    """
+    scoped = stages.where(F.trim("stage_catalog").isin(*databases))
+    grouped = scoped.groupBy("stage_name").agg(
+        F.array_sort(F.collect_set("stage_url")).alias("named_urls"),
+        F.max(F.col("stage_url").isNull()).alias("has_internal"),
+        F.count(F.lit(1)).alias("stages"),
+        F.count_if(F.col("deleted").isNull()).alias("live_stages"),
+    )
+    urls = F.when(
+        F.col("has_internal"), F.concat("named_urls", F.array(F.lit(None).cast("string")))
+    ).otherwise(F.col("named_urls"))
+    return (
+        grouped.select("stage_name", urls.alias("urls"), "stages", "live_stages")
+        .select("stage_name", "urls", F.size("urls").cast("int").alias("url_count"), "stages", "live_stages")
+        .where(F.col("url_count") >= 2)
+    )

@@ -544,6 +544,13 @@ SELECT DISTINCT *, concat_ws(',', {", ".join(f"CASE WHEN {c} IS NULL THEN '{c}'
 FROM t WHERE {" OR ".join(f"{c} IS NULL" for c in _VIEW_COLUMNS + ("host",) if c not in _NULLABLE)}
 """
 
+STAGE_URL_CONFLICTS_SQL = f"""
+SELECT stage_name, list_sort(list(DISTINCT stage_url)) AS urls, CAST(count(DISTINCT coalesce(stage_url, '')) AS INTEGER) AS url_count,
+  count(*) AS stages, count(*) FILTER (WHERE deleted IS NULL) AS live_stages
+FROM stages WHERE trim(stage_catalog) IN {SCOPE}
+GROUP BY stage_name HAVING count(DISTINCT coalesce(stage_url, '')) >= 2
+"""
+
 NEW_LINEAGE_ALERTS_SQL = f"""
 WITH {_EDGE_ROWS}
 SELECT {_EDGE_KEY}, min(query_start_time) AS first_seen
@@ -590,6 +597,7 @@ REFERENCE_SQL = {
     "new_lineage_alerts": NEW_LINEAGE_ALERTS_SQL,
     "hourly_write_volume": HOURLY_WRITE_VOLUME_SQL,
     "stage_ingestion_map": STAGE_INGESTION_MAP_SQL,
+    "stage_url_conflicts": STAGE_URL_CONFLICTS_SQL,
     "dropped_stage_edges": DROPPED_STAGE_EDGES_SQL,
     "unresolved_stage_references": UNRESOLVED_STAGE_REFERENCES_SQL,
     "spurious_integration_edges": SPURIOUS_INTEGRATION_EDGES_SQL,

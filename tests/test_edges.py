@@ -166,3 +166,20 @@ def test_observed_plan_has_no_join_and_pushes_the_scope_prefix(spark, data_dir):
     assert "Join" not in plan
     assert "StringStartsWith(source_object_name,PRD)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_stage_names_with_several_urls(spark):
+    import datetime as dt
+
+    from edgewise.operators.stages import stage_url_conflicts
+
+    rows = [
+        stage("PRD_RAW", "LAND", "ORDERS", "s3://b"),
+        stage("PRD_RAW", "LAND", "ORDERS", "s3://a", deleted=dt.datetime(2026, 1, 1)),
+        stage("PRD_INT", "WORK", "ORDERS", None),
+        stage("PRD_RAW", "LAND", "ITEMS", "s3://i"),
+        stage("PRD_RAW", "LAND", "ITEMS", "s3://i"),
+        stage("DEV_RAW", "LAND", "ITEMS", "s3://x"),
+    ]
+    got = [tuple(r) for r in stage_url_conflicts(stages_df(spark, rows)).collect()]
+    assert got == [("ORDERS", ["s3://a", "s3://b", None], 3, 3, 2)]
