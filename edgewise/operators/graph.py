@@ -86,15 +86,21 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     reached. The rounds' results are kept as separate checkpointed tables, so
     no round rewrites what earlier rounds found. The link table is broadcast
     when a count proves it small, which keeps a hub's frontier from being
-    shuffled onto one task by the expansion join. Each frontier is partitioned
-    by origin, so all candidates of one origin meet in one task and the
-    map-side part of the deduplication removes every repeat before the shuffle.
+    shuffled onto one task by the expansion join. When every node is an
+    origin, each frontier is partitioned by origin, so all candidates of one
+    origin meet in one task and the map-side part of the deduplication removes
+    every repeat before the shuffle; with a few origins that would starve the
+    other tasks, so their frontiers keep the (origin, node) partitioning.
     """
     first = links.select(F.col("src").alias("origin"), F.col("dst").alias("node"))
     if starts is not None:
         first = first.join(starts.select("origin").distinct(), "origin", "left_semi")
     step_links = _small_side(links)
-    frontier = materialize(first.distinct().repartition("origin"))
+
+    def spread(df: DataFrame) -> DataFrame:
+        return df.repartition("origin") if starts is None else df
+
+    frontier = materialize(spread(first.distinct()))
     levels = [frontier.withColumn("hops", F.lit(1))]
     hop = 1
     while True:
@@ -105,8 +111,8 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
             .where(F.col("origin") != F.col("node"))
             .distinct()
             .join(seen, ["origin", "node"], "left_anti")
-            .repartition("origin")
         )
+        step = spread(step)
         frontier = materialize(step)
         if frontier.isEmpty():
             return reduce(DataFrame.unionByName, levels)
