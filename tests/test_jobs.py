@@ -106,3 +106,28 @@ def test_streams_converge_to_their_batch_forms(spark, root, scratch):
     hs.stream_sync_lineage(spark, feed, w, table_path(root, "catalog_entities"), f"{scratch}/pub", f"{scratch}/c4", run_ts=T, max_files_per_trigger=1)
     planned = R.plan_processes(E.lineage_view(w.dependencies, w.stages, w.history), load_catalog(spark, root), run_ts=T)
     assert _keys(hs.published_processes(spark, f"{scratch}/pub")) == _keys(planned)
+
+
+def test_streams_resume_from_their_checkpoint_when_files_arrive_later(spark, root, scratch):
+    w = load_warehouse(spark, root)
+    history = spark.read.parquet(table_path(root, "access_history"))
+    indexed = history.select("*", F.col("_metadata.row_index").alias("_row"))
+    n = indexed.count()
+    feed = f"{scratch}/feed"
+
+    def append(part):
+        lo, hi = part * n // 3, (part + 1) * n // 3
+        indexed.where((F.col("_row") >= lo) & (F.col("_row") < hi)).drop("_row").coalesce(1).write.mode("append").parquet(feed)
+
+    append(0)
+    hs.stream_observed_edges(spark, feed, f"{scratch}/edges", f"{scratch}/c1", 1)
+    hs.stream_edge_activity(spark, feed, f"{scratch}/act", f"{scratch}/c2", 1)
+    first = hs.read_edges(spark, f"{scratch}/edges").count()
+    append(1)
+    append(2)
+    hs.stream_observed_edges(spark, feed, f"{scratch}/edges", f"{scratch}/c1", 1)
+    hs.stream_edge_activity(spark, feed, f"{scratch}/act", f"{scratch}/c2", 1)
+    edges = hs.read_edges(spark, f"{scratch}/edges")
+    assert first <= edges.count()
+    assert spark_rows(edges) == spark_rows(E.observed_edges(w.history))
+    assert spark_rows(hs.edge_activity(spark, f"{scratch}/act")) == spark_rows(H.edge_access_counts(w.history))
