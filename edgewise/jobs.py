@@ -165,6 +165,11 @@ def catalog_process_links(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_process_links(load_catalog(spark, root))
 
 
+
+def dangling_process_links(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued process inputs and outputs that point at no entity the catalog still holds."""
+    return cat.dangling_process_links(load_catalog(spark, root))
+
 def purge_hits(spark: SparkSession, root: str) -> DataFrame:
     return cat.purge_hits(load_catalog(spark, root), rules.PURGE_TERM)
 

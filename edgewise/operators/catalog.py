@@ -46,6 +46,56 @@ def catalog_process_links(catalog: DataFrame) -> DataFrame:
     )
 
 
+
+def dangling_process_links(catalog: DataFrame) -> DataFrame:
+    """Process inputs and outputs that resolve to no entity of the snapshot, with the reason.
+
+    A reference that carries a guid must name a catalogued guid
+    (``unknown_guid``). One without a guid, as a bulk upload writes them, must
+    match an entity's type and qualified name (``unknown_name``). One that lacks
+    the guid and either part of the name cannot be resolved at all
+    (``incomplete_reference``).
+
+    Every reference gets one lookup key, ``(kind, a, b)``: its guid, its type and
+    name, or, when incomplete, its own process, role and position, which no
+    entity carries. So the links are flattened once and checked with a single
+    anti-join against the catalog's keys (each entity offers its guid key and its
+    name key), and no NULL key can gather unresolvable references in one task.
+    """
+    links = catalog_process_links(catalog)
+    guid, type_name, qualified = F.col("entity_guid"), F.col("entity_type_name"), F.col("entity_qualified_name")
+    reason = (
+        F.when(guid.isNotNull(), F.lit("unknown_guid"))
+        .when(type_name.isNotNull() & qualified.isNotNull(), F.lit("unknown_name"))
+        .otherwise(F.lit("incomplete_reference"))
+    )
+
+    def key(kind: str, a, b):
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+
+    ref = (
+        F.when(guid.isNotNull(), key("guid", guid, F.lit("")))
+        .when(type_name.isNotNull() & qualified.isNotNull(), key("name", type_name, qualified))
+        .otherwise(key("self", F.col("process_guid"), F.concat_ws("/", "role", F.col("position").cast("string"))))
+    )
+    offered = (
+        catalog.select(
+            F.explode(
+                F.array(
+                    key("guid", F.col("guid"), F.lit("")),
+                    key("name", F.col("type_name"), F.col("qualified_name")),
+                )
+            ).alias("ref")
+        )
+        .where(F.col("ref.a").isNotNull() & F.col("ref.b").isNotNull())
+        .distinct()
+    )
+    return (
+        links.select("*", reason.alias("reason"), ref.alias("ref"))
+        .join(offered, "ref", "left_anti")
+        .drop("ref")
+    )
+
 def require_term(term: str) -> str:
     """A purge term must name something: empty or blank terms are rejected."""
     if term is None or not str(term).strip():

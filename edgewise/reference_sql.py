@@ -270,6 +270,21 @@ SELECT guid AS process_guid, type_name AS process_type_name, role, CAST(i - 1 AS
 FROM x
 """
 
+DANGLING_PROCESS_LINKS_SQL = f"""
+WITH l AS ({CATALOG_PROCESS_LINKS_SQL})
+SELECT *, 'unknown_guid' AS reason FROM l
+WHERE entity_guid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog_entities c WHERE c.guid = l.entity_guid)
+UNION ALL
+SELECT *, 'unknown_name' FROM l
+WHERE entity_guid IS NULL AND entity_type_name IS NOT NULL AND entity_qualified_name IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM catalog_entities c
+    WHERE c.type_name = l.entity_type_name AND c.qualified_name = l.entity_qualified_name)
+UNION ALL
+SELECT *, 'incomplete_reference' FROM l
+WHERE entity_guid IS NULL AND (entity_type_name IS NULL OR entity_qualified_name IS NULL)
+"""
+
 PURGE_HITS_SQL = f"""
 SELECT DISTINCT guid, type_name, qualified_name FROM catalog_entities
 WHERE contains(qualified_name, '{PURGE_TERM}')
@@ -580,6 +595,7 @@ REFERENCE_SQL = {
     "orphan_catalog_entities": ORPHAN_CATALOG_ENTITIES_SQL,
     "dedup_catalog": DEDUP_CATALOG_SQL,
     "catalog_process_links": CATALOG_PROCESS_LINKS_SQL,
+    "dangling_process_links": DANGLING_PROCESS_LINKS_SQL,
     "purge_hits": PURGE_HITS_SQL,
     "purge_host_entities": PURGE_HOST_ENTITIES_SQL,
     "purge_report": PURGE_REPORT_SQL,

@@ -158,3 +158,31 @@ def test_payloads_round_trip_with_bounded_batches(spark):
             seen.append((e["typeName"], e["attributes"]["qualifiedName"]))
     assert sorted(seen) == sorted(("Process", f"q{i}") for i in range(n))
     assert payloads.process_payloads(procs.limit(0), 5).count() == 0
+
+
+def test_dangling_process_links_by_guid_by_name_and_incomplete(spark):
+    links_in = [
+        {"guid": "t1", "type_name": "snowflake_table", "qualified_name": "q-t1"},
+        {"guid": "gone", "type_name": "snowflake_table", "qualified_name": "q-gone"},
+        {"guid": None, "type_name": "snowflake_table", "qualified_name": "q-t1"},
+        {"guid": None, "type_name": "snowflake_view", "qualified_name": "q-t1"},
+        None,
+    ]
+    links_out = [{"guid": None, "type_name": None, "qualified_name": "q-x"}]
+    rows = [
+        entity("p1", "Process", "proc-1", inputs=links_in, outputs=links_out),
+        entity("p1", "Process", "proc-1", inputs=links_in, outputs=links_out),
+        entity("p2", "Process", "proc-2", inputs=[], outputs=None),
+        entity("t1", "snowflake_table", "q-t1"),
+        entity("t1", "snowflake_table", "q-t1"),
+    ]
+    got = rows_of(C.dangling_process_links(catalog_df(spark, rows)), ["process_guid", "role", "position", "entity_guid", "reason"])
+    assert got == sorted(
+        [
+            ("p1", "input", 1, "gone", "unknown_guid"),
+            ("p1", "input", 3, None, "unknown_name"),
+            ("p1", "input", 4, None, "incomplete_reference"),
+            ("p1", "output", 0, None, "incomplete_reference"),
+        ],
+        key=repr,
+    )
