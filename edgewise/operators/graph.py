@@ -75,6 +75,21 @@ def _small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
 
 
+def _name_lookup(objects: DataFrame):
+    """``_names`` over ``objects``, broadcast when a count proves the object table small.
+
+    Pair results (closure, impact) are far larger than the object table, so
+    a broadcast lookup spares shuffling every pair once per named end.
+    """
+    small = objects.count() <= BROADCAST_ROW_LIMIT
+
+    def lookup(id_col: str, prefix: str) -> DataFrame:
+        named = _names(objects, id_col, prefix)
+        return F.broadcast(named) if small else named
+
+    return lookup
+
+
 def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Breadth-first reachability: ``(origin, node, hops)`` for every node reachable in one or more hops.
 
@@ -132,7 +147,8 @@ def upstream_lineage(edges: DataFrame, pattern: str = rules.FOCUS_PATTERN) -> Da
     """Every ancestor of the focus objects (name like ``pattern``), with the shortest hop count."""
     g = lineage_graph(edges)
     r = reach(_reversed(g.links), _focus_ids(g, pattern))
-    out = r.join(_names(g.objects, "origin", ""), "origin").join(_names(g.objects, "node", "ancestor_"), "node")
+    names = _name_lookup(g.objects)
+    out = r.join(names("origin", ""), "origin").join(names("node", "ancestor_"), "node")
     return out.select(*_OBJ, *[f"ancestor_{c}" for c in _OBJ], F.col("hops").cast("int").alias("hops"))
 
 
@@ -140,7 +156,8 @@ def downstream_impact(edges: DataFrame, pattern: str = rules.FOCUS_PATTERN) -> D
     """Every descendant of the focus objects (name like ``pattern``), with the shortest hop count."""
     g = lineage_graph(edges)
     r = reach(g.links, _focus_ids(g, pattern))
-    out = r.join(_names(g.objects, "origin", ""), "origin").join(_names(g.objects, "node", "descendant_"), "node")
+    names = _name_lookup(g.objects)
+    out = r.join(names("origin", ""), "origin").join(names("node", "descendant_"), "node")
     return out.select(*_OBJ, *[f"descendant_{c}" for c in _OBJ], F.col("hops").cast("int").alias("hops"))
 
 
@@ -148,9 +165,8 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a directed path, with the shortest hop count."""
     g = lineage_graph(edges)
     r = reach(g.links)
-    out = r.join(_names(g.objects, "origin", "ancestor_"), "origin").join(
-        _names(g.objects, "node", "descendant_"), "node"
-    )
+    names = _name_lookup(g.objects)
+    out = r.join(names("origin", "ancestor_"), "origin").join(names("node", "descendant_"), "node")
     return out.select(
         *[f"ancestor_{c}" for c in _OBJ], *[f"descendant_{c}" for c in _OBJ], F.col("hops").cast("int").alias("hops")
     )
