@@ -55,8 +55,11 @@ def lineage_graph(edges: DataFrame) -> LineageGraph:
     def ids(alias: str) -> DataFrame:
         return objects.select(F.col("id").alias(alias), *[F.col(c).alias(f"{alias}_{c}") for c in _OBJ])
 
-    s = ids("src")
-    d = ids("dst")
+    # The object table is checkpointed and reports no size, so measure it: a
+    # small one is broadcast to both joins and the edge pairs stay in place.
+    small = objects.count() <= BROADCAST_ROW_LIMIT
+    s = F.broadcast(ids("src")) if small else ids("src")
+    d = F.broadcast(ids("dst")) if small else ids("dst")
     linked = pairs.join(
         s, [pairs[c].eqNullSafe(s[f"src_{o}"]) for c, o in zip(_SRC, _OBJ)], "inner"
     ).join(d, [pairs[c].eqNullSafe(d[f"dst_{o}"]) for c, o in zip(_DST, _OBJ)], "inner")
