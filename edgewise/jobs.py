@@ -261,6 +261,12 @@ def stage_url_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ST.stage_url_conflicts(load_warehouse(spark, root).stages)
 
 
+
+def integration_stage_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per storage integration, the stages it loads and whether each load is published in the catalog."""
+    w = load_warehouse(spark, root)
+    return ST.integration_stage_coverage(w.dependencies, w.stages, load_catalog(spark, root), HOST)
+
 def stage_ingestion_map(spark: SparkSession, root: str) -> DataFrame:
     w = load_warehouse(spark, root)
     return ST.stage_ingestion_map(w.dependencies, w.stages)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions import rules
-from edgewise.operators.edges import declared_edges
+from edgewise.operators.edges import _DEP_COLUMNS, _declared_columns, _scope, declared_edges, scoped_stages
+from edgewise.operators.naming import with_endpoint_names
+from edgewise.operators.reconcile import catalog_keys, process_prefix
 from edgewise.schemas import EDGE_COLUMNS
 
 
@@ -104,3 +106,81 @@ def stage_url_conflicts(
         .select("stage_name", "urls", F.size("urls").cast("int").alias("url_count"), "stages", "live_stages")
         .where(F.col("url_count") >= 2)
     )
+
+
+def integration_stage_coverage(
+    dependencies: DataFrame,
+    stages: DataFrame,
+    catalog: DataFrame,
+    host: str = rules.WAREHOUSE_HOST,
+    databases: Sequence[str] = rules.PRODUCTION_DATABASES,
+    exclude_pattern: str = rules.INTEGRATION_EXCLUDE_PATTERN,
+) -> DataFrame:
+    """Per storage integration and the stage it feeds: the stage loads it yields and whether each is published.
+
+    An in-scope integration dependency names the stage it feeds. Every in-scope
+    stage of that name (names like ``exclude_pattern`` aside) turns it into a
+    stage-load edge from the stage, at the stage's location, to the table, with
+    the stage's URL, exactly as the declared branch builds it. ``published``
+    says whether the catalog already holds that edge's process. A dependency
+    that no stage matches yields no stage load and gets one row with
+    ``loads_stage`` false.
+
+    The stage match is an equi-join on the name, and the catalog lookup a join
+    on distinct process keys, so no side is multiplied by another.
+    """
+    deps = dependencies.where(
+        _scope("referencing_database", databases) & (F.col("referenced_object_domain") == "INTEGRATION")
+    ).select(*_DEP_COLUMNS)
+    named_stages = scoped_stages(stages, databases).where(~F.col("stage_name").like(exclude_pattern)).distinct()
+    m = deps.join(named_stages, F.col("referencing_object_name") == F.col("stage_name"), "left")
+    edges = m.select(
+        F.col("referenced_object_name").alias("integration_name"),
+        F.col("referencing_database").alias("stage_database"),
+        F.col("referencing_schema").alias("stage_schema"),
+        F.col("referencing_object_name").alias("fed_stage_name"),
+        F.col("stage_name").isNotNull().alias("loads_stage"),
+        *_declared_columns(
+            m,
+            m["stage_name"],
+            m["stage_url"],
+            F.coalesce(m["referenced_database"], m["stage_catalog"]),
+            F.coalesce(m["referenced_schema"], m["stage_schema"]),
+        ),
+    )
+    named = with_endpoint_names(edges, host)
+    loads = F.col("loads_stage")
+    rows = named.select(
+        "integration_name",
+        "stage_database",
+        "stage_schema",
+        F.col("fed_stage_name").alias("stage_name"),
+        "loads_stage",
+        F.when(loads, F.col("referenced_database")).alias("source_database"),
+        F.when(loads, F.col("referenced_schema")).alias("source_schema"),
+        "stage_url",
+        F.when(loads, F.col("process_type")).alias("process_type"),
+        F.when(loads, F.col("process_qualified_name")).alias("process_qualified_name"),
+    ).distinct()
+    published = (
+        catalog_keys(catalog, process_prefix(host))
+        .distinct()
+        .select(
+            F.col("type_name").alias("process_type"),
+            F.col("qualified_name").alias("process_qualified_name"),
+            F.lit(True).alias("published"),
+        )
+    )
+    return rows.join(published, ["process_type", "process_qualified_name"], "left").select(
+        "integration_name",
+        "stage_database",
+        "stage_schema",
+        "stage_name",
+        "loads_stage",
+        "source_database",
+        "source_schema",
+        "stage_url",
+        "process_type",
+        "process_qualified_name",
+        F.coalesce(F.col("published"), F.lit(False)).alias("published"),
+    )

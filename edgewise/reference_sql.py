@@ -479,6 +479,40 @@ WHERE NOT EXISTS (SELECT 1 FROM stages s WHERE s.stage_catalog = g.database AND
                   AND s.stage_name = g.name AND s.deleted IS NULL)
 """
 
+INTEGRATION_STAGE_COVERAGE_SQL = f"""
+WITH d AS (
+  SELECT * FROM object_dependencies
+  WHERE trim(referencing_database) IN {SCOPE} AND referenced_object_domain = 'INTEGRATION'
+),
+s AS (
+  SELECT DISTINCT stage_catalog, stage_schema, stage_name, stage_url FROM stages
+  WHERE trim(stage_catalog) IN {SCOPE} AND stage_name NOT LIKE '%_SI_STO%'
+),
+m AS (
+  SELECT d.referenced_object_name AS integration_name, d.referencing_database AS stage_database,
+    d.referencing_schema AS stage_schema, d.referencing_object_name AS stage_name,
+    s.stage_name IS NOT NULL AS loads_stage,
+    coalesce(d.referenced_database, s.stage_catalog) AS sdb, coalesce(d.referenced_schema, s.stage_schema) AS ssch,
+    s.stage_name AS sname, s.stage_url,
+    CASE WHEN d.referencing_object_domain = 'STAGE' THEN 'TABLE' ELSE d.referencing_object_domain END AS tdom
+  FROM d LEFT JOIN s ON s.stage_name = d.referencing_object_name
+),
+p AS (
+  SELECT DISTINCT integration_name, stage_database, stage_schema, stage_name, loads_stage,
+    CASE WHEN loads_stage THEN sdb END AS source_database,
+    CASE WHEN loads_stage THEN ssch END AS source_schema,
+    stage_url,
+    CASE WHEN loads_stage THEN 'SnowflakeStageLoadProcess' END AS process_type,
+    CASE WHEN loads_stage THEN 'snowflake_query_from_' || {_qualified("sdb", "ssch", "sname", "'STAGE'")}
+      || '_to_' || {_qualified("stage_database", "stage_schema", "stage_name", "tdom")} END AS process_qualified_name
+  FROM m
+)
+SELECT p.*, EXISTS (
+  SELECT 1 FROM catalog_entities c WHERE c.type_name = p.process_type AND c.qualified_name = p.process_qualified_name
+) AS published
+FROM p
+"""
+
 SPURIOUS_INTEGRATION_EDGES_SQL = f"""
 SELECT DISTINCT * FROM (
   SELECT coalesce(d.referenced_database, s.stage_catalog) AS referenced_database,
@@ -617,6 +651,7 @@ REFERENCE_SQL = {
     "dropped_stage_edges": DROPPED_STAGE_EDGES_SQL,
     "unresolved_stage_references": UNRESOLVED_STAGE_REFERENCES_SQL,
     "spurious_integration_edges": SPURIOUS_INTEGRATION_EDGES_SQL,
+    "integration_stage_coverage": INTEGRATION_STAGE_COVERAGE_SQL,
     "lineage_summary": LINEAGE_SUMMARY_SQL,
     "database_flow_matrix": DATABASE_FLOW_MATRIX_SQL,
     "downstream_fanout": DOWNSTREAM_FANOUT_SQL,

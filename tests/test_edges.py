@@ -183,3 +183,43 @@ def test_stage_names_with_several_urls(spark):
     ]
     got = [tuple(r) for r in stage_url_conflicts(stages_df(spark, rows)).collect()]
     assert got == [("ORDERS", ["s3://a", "s3://b", None], 3, 3, 2)]
+
+
+def test_integration_stage_coverage_pairs_integrations_with_their_stages(spark):
+    from edgewise.functions.rules import STAGE_LOAD_PROCESS
+    from edgewise.operators.stages import integration_stage_coverage
+    from helpers import catalog_df, entity
+
+    host = "h"
+    deps = [
+        dep(None, None, "S3_LINK", "INTEGRATION", "PRD_RAW", "LAND", "ORDERS", "STAGE"),
+        dep(None, None, "S3_LINK", "INTEGRATION", "PRD_RAW", "LAND", "ORDERS", "STAGE"),
+        dep(None, None, "GCS_LINK", "INTEGRATION", " PRD_INT", "WORK", "NOSUCH", "STAGE"),
+        dep(None, None, "AZ_SI_STORAGE", "INTEGRATION", "PRD_PDT", "CORE", "HIDDEN_SI_STO_1", "STAGE"),
+        dep(None, None, "DEV_LINK", "INTEGRATION", "DEV_RAW", "LAND", "ORDERS", "STAGE"),
+        dep("PRD_RAW", "LAND", "T1", "TABLE", "PRD_RAW", "LAND", "ORDERS", "VIEW"),
+    ]
+    stages = [
+        stage("PRD_RAW", "LAND", "ORDERS", "s3://a"),
+        stage("PRD_INT", "WORK", "ORDERS", None),
+        stage("PRD_PDT", "CORE", "HIDDEN_SI_STO_1", "s3://h"),
+        stage("DEV_RAW", "LAND", "NOSUCH", "s3://x"),
+    ]
+    published = (
+        f"snowflake_query_from_snowflake://{host}/databases/PRD_RAW/schemas/LAND/stages/@ORDERS"
+        f"_to_snowflake://{host}/databases/PRD_RAW/schemas/LAND/tables/ORDERS"
+    )
+    catalog = catalog_df(spark, [entity("p1", STAGE_LOAD_PROCESS, published), entity("p1", STAGE_LOAD_PROCESS, published)])
+    out = integration_stage_coverage(deps_df(spark, deps), stages_df(spark, stages), catalog, host)
+    got = rows_of(out, ["integration_name", "stage_database", "stage_name", "loads_stage", "source_database",
+                        "source_schema", "stage_url", "process_type", "published"])
+    assert got == sorted(
+        [
+            ("S3_LINK", "PRD_RAW", "ORDERS", True, "PRD_RAW", "LAND", "s3://a", STAGE_LOAD_PROCESS, True),
+            ("S3_LINK", "PRD_RAW", "ORDERS", True, "PRD_INT", "WORK", None, STAGE_LOAD_PROCESS, False),
+            ("GCS_LINK", " PRD_INT", "NOSUCH", False, None, None, None, None, False),
+            ("AZ_SI_STORAGE", "PRD_PDT", "HIDDEN_SI_STO_1", False, None, None, None, None, False),
+        ],
+        key=repr,
+    )
+    assert out.where("published").collect()[0]["process_qualified_name"] == published
