@@ -219,11 +219,15 @@ def component_labels(graph: LineageGraph) -> DataFrame:
 
     Labels spread to neighbours by min-propagation; each round also jumps a
     label to its own label's label, which shortens long chains to a few rounds.
+    The label table has one row per object, so once a count proves the object
+    table small, each round broadcasts the labels and the links stay in place.
     """
     und = materialize(_undirected(graph.links))
+    small = graph.objects.count() <= BROADCAST_ROW_LIMIT
     labels = graph.objects.select("id", F.col("id").alias("label"))
     while True:
-        spread = und.join(labels, und["src"] == labels["id"]).select(und["dst"].alias("id"), "label")
+        current = F.broadcast(labels) if small else labels
+        spread = und.join(current, und["src"] == current["id"]).select(und["dst"].alias("id"), "label")
         merged = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("id").alias("label"), F.col("label").alias("parent"))
         jumped = merged.join(parent, "label", "left").select(
