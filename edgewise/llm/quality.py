@@ -110,16 +110,19 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, lowest: float = LOWES
     """Perplexity of every document, its language's limits, and whether it lies within them.
 
     ``docs`` has ``doc_id, text, lang``; ``trusted_ids`` has the ``doc_id`` of
-    the trusted ones. The limits are the ``lowest`` and ``highest`` quantile of
-    trusted text in the language; a language without trusted text, or a NULL
+    the trusted ones. A fifth of those set the limits and the others train the
+    model, which knows its own training text too well. The limits are the
+    ``lowest`` and ``highest`` quantile of trusted text in the language; a language without trusted text, or a NULL
     one, takes the limits of all trusted text. Returns ``doc_id, lang,
     perplexity, least, most, keep``. A NULL or empty text is not kept; without
     any trusted text nothing can be judged and every other document is kept.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    surprise = learn_surprise(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
+    for_limits = F.pmod(F.xxhash64("doc_id", F.lit("limits")), F.lit(5)) == 0
+    counted = trusted_ids.where(~for_limits)
+    surprise = learn_surprise(docs.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
     scored = materialize(with_perplexity(docs, surprise))
-    trusted = scored.join(trusted_ids, "doc_id", "left_semi").where("perplexity is not null")
+    trusted = scored.join(trusted_ids.where(for_limits), "doc_id", "left_semi").where("perplexity is not null")
     limits = F.percentile_approx("perplexity", [lowest, highest], 10_000).alias("limits")
     overall = trusted.agg(limits).first()[0] or [0.0, float("inf")]
     # One row for each language.
