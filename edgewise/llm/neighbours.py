@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.llm import tables
-from edgewise.session import materialize
 
 NEIGHBOURS = 20
 CENTROIDS = 32
@@ -181,7 +180,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, sample
                     ["query_id", "point", "first", "cells"],
                 )
 
-    entries = materialize(rows.mapInArrow(place, "vec_id long, vector array<double>, first long, second long"))
+    entries = rows.mapInArrow(place, "vec_id long, vector array<double>, first long, second long")
+    entries = tables.store(entries, "vectors")
     queries = rows.where(is_query).mapInArrow(visit, "query_id long, point array<double>, first long, cells binary")
     # One row for each centroid of the first half.
     parts = F.broadcast(entries.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")))

@@ -5,8 +5,8 @@ into 32 classes (white space, the letters a to z, capitals, digits, full stops
 and commas, other signs, letters beyond ASCII), so the counts of all trusted
 text, summed in shards by n-gram, fit a table of 32**4 numbers whatever the
 size of the corpus. That table goes to every task, which turns each document
-into one perplexity. A document is kept if its perplexity lies within the usual
-range of trusted text in its own language.
+into one perplexity. A document is kept if its perplexity is no higher than nearly
+all trusted text in its own language has.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from edgewise.llm import tables
 from edgewise.llm.text import pieces, utf8
-from edgewise.session import materialize
 
 ORDER = 4
 CLASSES = 32
-LOWEST, HIGHEST = 0.001, 0.999
+HIGHEST = 0.999
 _CLASS = np.full(256, 30, np.uint32)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 0
 _CLASS[97:123] = np.arange(1, 27)
@@ -106,31 +105,31 @@ def with_perplexity(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
     return slim.mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, lowest: float = LOWEST, highest: float = HIGHEST) -> DataFrame:
-    """Perplexity of every document, its language's limits, and whether it lies within them.
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, highest: float = HIGHEST) -> DataFrame:
+    """Perplexity of every document, its language's limit, and whether it stays within that.
 
     ``docs`` has ``doc_id, text, lang``; ``trusted_ids`` has the ``doc_id`` of
     the trusted ones. A fifth of those set the limits and the others train the
-    model, which knows its own training text too well. The limits are the
-    ``lowest`` and ``highest`` quantile of trusted text in the language; a language without trusted text, or a NULL
-    one, takes the limits of all trusted text. Returns ``doc_id, lang,
-    perplexity, least, most, keep``. A NULL or empty text is not kept; without
+    model, which knows its own training text too well. A limit is the
+    ``highest`` quantile of trusted text in the language; a language without trusted text, or a NULL
+    one, takes the limit of all trusted text. Returns ``doc_id, lang,
+    perplexity, most, keep``. A NULL or empty text is not kept; without
     any trusted text nothing can be judged and every other document is kept.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     for_limits = F.pmod(F.xxhash64("doc_id", F.lit("limits")), F.lit(5)) == 0
     counted = trusted_ids.where(~for_limits)
     surprise = learn_surprise(docs.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
-    scored = materialize(with_perplexity(docs, surprise))
+    scored = tables.store(with_perplexity(docs, surprise), "perplexity")
     trusted = scored.join(trusted_ids.where(for_limits), "doc_id", "left_semi").where("perplexity is not null")
-    limits = F.percentile_approx("perplexity", [lowest, highest], 10_000).alias("limits")
-    overall = trusted.agg(limits).first()[0] or [0.0, float("inf")]
+    limit = F.percentile_approx("perplexity", highest, 10_000).alias("limit")
+    overall = trusted.agg(limit).first()[0]
     # One row for each language.
-    by_language = F.broadcast(trusted.where("lang is not null").groupBy("lang").agg(limits))
-    least, most = (F.coalesce(F.col("limits")[i], F.lit(float(overall[i]))) for i in (0, 1))
+    by_language = F.broadcast(trusted.where("lang is not null").groupBy("lang").agg(limit))
+    most = F.coalesce("limit", F.lit(float("inf") if overall is None else float(overall)))
     return scored.join(by_language, "lang", "left").select(
-        "doc_id", "lang", "perplexity", least.alias("least"), most.alias("most"),
-        F.coalesce(F.col("perplexity").between(least, most), F.lit(False)).alias("keep"),
+        "doc_id", "lang", "perplexity", most.alias("most"),
+        F.coalesce(F.col("perplexity") <= most, F.lit(False)).alias("keep"),
     )
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from edgewise.llm import tables
 from edgewise.llm.text import pieces
 from edgewise.operators.components import connected_components
-from edgewise.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -165,7 +164,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     hexadecimal digits. A NULL id is ignored when the smallest is sought.
     """
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = materialize(slim.mapInArrow(_fingerprints(shingle_words), "doc_id long, print long"))
+    marked = tables.store(slim.mapInArrow(_fingerprints(shingle_words), "doc_id long, print long"), "fingerprints")
     first = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
     joined = connected_components(close_fingerprints(first.select("print"), distance))
     groups = first.join(joined.withColumnRenamed("id", "print"), "print", "left").withColumn(

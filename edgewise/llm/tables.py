@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.session import fresh_dir
 from edgewise.sources.tables import table_path
 
+_CLEAN_UP = "spark.sql.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -14,3 +17,21 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of text in a table; sets how many groups or blocks a job deals its rows to."""
     return docs.selectExpr(f"coalesce(sum(octet_length(`{text}`)), 0)").first()[0]
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it from there.
+
+    Later steps survive lost executors without repeating earlier ones. The
+    shuffle files behind the result have served their purpose once it is
+    written, so Spark is asked to delete them at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    path = fresh_dir(df.sparkSession, label)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
