@@ -31,7 +31,7 @@ from edgewise.session import fresh_dir
 
 BLOCK = 256
 PERCENTILE = 0.95
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 19
 PARTITION_BYTES = 32 << 20
 END_ID = 2
 _MAGIC = b"PFR1"
