@@ -15,9 +15,6 @@ INTEGRATION_EXCLUDE_PATTERN = "%_SI_STO%"
 # Access-history sources must be named like this (SQL LIKE, so '_' is any character).
 HISTORY_SCOPE_PATTERN = "PRD_%"
 
-# A literal prefix implied by HISTORY_SCOPE_PATTERN; it lets the scan skip row groups.
-HISTORY_SCOPE_PREFIX = "PRD"
-
 # Access-history names like any of these are quoted, event, session, visit or temp tables.
 HISTORY_NOISE_PATTERNS = ('%"%', "%_EVENTS_%", "%_AVSESSIONS_%", "%_VISITS_%", "%TEMP_%")
 

@@ -21,7 +21,7 @@ from edgewise.operators import naming as NM
 from edgewise.operators import reconcile as R
 from edgewise.operators import stages as ST
 from edgewise.operators import summary as S
-from edgewise.operators.validate import tag_host, validation_report
+from edgewise.operators.validate import check_edges, tag_host
 from edgewise.plans import outputs, payloads, purge, sync
 from edgewise.session import fresh_dir, materialize
 from edgewise.sources.tables import load_catalog, load_warehouse, table_path
@@ -78,8 +78,8 @@ def extract_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Per-column contract report over the whole host-tagged view."""
-    return validation_report(tag_host(_view(spark, root), HOST))
+    """Per-column contract report over the whole host-tagged view; raises if a column breaks the contract."""
+    return check_edges(tag_host(_view(spark, root), HOST))
 
 
 def edge_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +108,11 @@ def reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
     return R.reconciliation_report(_view(spark, root), load_catalog(spark, root), HOST)
 
 
+def edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What a sync does with every lineage edge."""
+    return R.edge_outcomes(_view(spark, root), load_catalog(spark, root), HOST)
+
+
 def missing_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return R.missing_endpoints(_view(spark, root), load_catalog(spark, root), HOST)
 
@@ -212,6 +217,10 @@ def malformed_history_names(spark: SparkSession, root: str) -> DataFrame:
     return H.malformed_history_names(load_warehouse(spark, root).history)
 
 
+def outdated_objects(spark: SparkSession, root: str) -> DataFrame:
+    return H.outdated_objects(load_warehouse(spark, root).history)
+
+
 def object_last_access(spark: SparkSession, root: str) -> DataFrame:
     return H.object_last_access(load_warehouse(spark, root).history)
 

@@ -13,6 +13,7 @@ The view is the distinct union of both, ten string columns in fixed order.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,8 +26,23 @@ from edgewise.schemas import EDGE_COLUMNS
 from edgewise.session import BROADCAST_ROW_LIMIT
 
 
+def _like(col: Column, pattern: str) -> Column:
+    """``col LIKE pattern``, after cheaper tests for the text that the pattern spells out.
+
+    The literal beginning of the pattern also lets Parquet skip row groups.
+    """
+    if "\\" in pattern:
+        return col.like(pattern)
+    literals = re.split("[%_]", pattern)
+    cond = col.like(pattern)
+    longest = max(literals, key=len)
+    if longest:
+        cond = col.contains(longest) & cond
+    return col.startswith(literals[0]) & cond if literals[0] else cond
+
+
 def _not_like_any(col: Column, patterns: Sequence[str]) -> Column:
-    return reduce(lambda acc, p: acc & ~col.like(p), patterns, F.lit(True))
+    return reduce(lambda acc, p: acc & ~_like(col, p), patterns, F.lit(True))
 
 
 def _remap(col: Column, rewrite: tuple[str, str]) -> Column:
@@ -41,21 +57,16 @@ def history_edge_filter(
     history: DataFrame,
     scope_pattern: str = rules.HISTORY_SCOPE_PATTERN,
     noise_patterns: Sequence[str] = rules.HISTORY_NOISE_PATTERNS,
-    scope_prefix: str | None = rules.HISTORY_SCOPE_PREFIX,
 ) -> Column:
     """The condition under which an access-history row yields an observed edge.
 
     The source must be named like ``scope_pattern``, the row must write an object
     other than the one it reads, and neither name may be a noise table. Patterns
-    are SQL LIKE, so ``_`` matches any character. ``scope_prefix`` is a literal
-    prefix the scope pattern implies; it is only there so Parquet can skip row
-    groups, and does not change the result.
+    are SQL LIKE, so ``_`` matches any character.
     """
     src = F.col("source_object_name")
     dst = F.col("modified_object_name")
-    cond = src.like(scope_pattern) & dst.isNotNull() & (src != dst)
-    if scope_prefix:
-        cond = src.startswith(scope_prefix) & cond
+    cond = _like(src, scope_pattern) & dst.isNotNull() & (src != dst)
     return cond & _not_like_any(src, noise_patterns) & _not_like_any(dst, noise_patterns)
 
 

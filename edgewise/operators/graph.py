@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions import rules
+from edgewise.operators.components import connected_components
 from edgewise.session import BROADCAST_ROW_LIMIT, materialize
 
 _OBJ = ("database", "schema", "name")
@@ -215,30 +216,9 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def component_labels(graph: LineageGraph) -> DataFrame:
-    """``(id, label)``: each object's component, labelled by its smallest member's id.
-
-    Labels spread to neighbours by min-propagation; each round also jumps a
-    label to its own label's label, which shortens long chains to a few rounds.
-    The label table has one row per object, so once a count proves the object
-    table small, each round broadcasts the labels and the links stay in place.
-    """
-    und = materialize(_undirected(graph.links))
-    small = graph.objects.count() <= BROADCAST_ROW_LIMIT
-    labels = graph.objects.select("id", F.col("id").alias("label"))
-    while True:
-        current = F.broadcast(labels) if small else labels
-        spread = und.join(current, und["src"] == current["id"]).select(und["dst"].alias("id"), "label")
-        merged = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("id").alias("label"), F.col("label").alias("parent"))
-        jumped = merged.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce("parent", F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped)
-        before = labels.select("id", F.col("label").alias("before"))
-        changed = jumped.join(before, "id").where(F.col("label") != F.col("before"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels
+    """``(id, label)``: each object's component, labelled by its smallest member's id."""
+    labels = connected_components(graph.links)
+    return materialize(graph.objects.select("id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
 
 
 def lineage_components(edges: DataFrame) -> DataFrame:

@@ -167,33 +167,37 @@ def edges_by_user(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 
-# Relative standard deviation of the HyperLogLog++ sketches: about 1%, so
-# estimates stay well within a few percent of the exact counts.
-SKETCH_RSD = 0.01
+# A sketch has up to 2**14 registers, which keeps estimates within about 1%. It
+# starts as a short list, so the many objects with few values stay small and exact.
+SKETCH_BITS = 14
 
 
-def approx_fanout(history: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def _estimate_distinct(column: str) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0)).cast("double")
+
+
+def approx_fanout(history: DataFrame) -> DataFrame:
     """Per object read: estimated distinct objects its queries write (0 when none)."""
     return (
         history.where(F.col("source_object_name").isNotNull())
         .groupBy(F.col("source_object_name").alias("object_name"))
-        .agg(F.approx_count_distinct("modified_object_name", rsd).cast("double").alias("approx_targets"))
+        .agg(_estimate_distinct("modified_object_name").alias("approx_targets"))
     )
 
 
-def approx_object_readers(history: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_object_readers(history: DataFrame) -> DataFrame:
     """Per object read: estimated distinct users and queries reading it."""
     return (
         history.where(F.col("source_object_name").isNotNull())
         .groupBy(F.col("source_object_name").alias("object_name"))
         .agg(
-            F.approx_count_distinct("user_name", rsd).cast("double").alias("approx_users"),
-            F.approx_count_distinct("query_id", rsd).cast("double").alias("approx_queries"),
+            _estimate_distinct("user_name").alias("approx_users"),
+            _estimate_distinct("query_id").alias("approx_queries"),
         )
     )
 
 
-def approx_edges_per_database(history: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_edges_per_database(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per source database: estimated number of distinct observed edges leaving it.
 
     The sketch counts distinct edges straight from the access rows, so the
@@ -242,3 +246,36 @@ def hourly_write_volume(history: DataFrame) -> DataFrame:
         .groupBy(hour.alias("hour"), N.name_piece("modified_object_name", 1).alias("database"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("query_id").alias("queries"))
     )
+
+
+def outdated_objects(history: DataFrame) -> DataFrame:
+    """Objects not written again since an object that feeds them directly was last written.
+
+    Last writes come from every row, lineage noise included; the sources of an
+    object are those of its observed edges. Both are reduced to one row per
+    object or edge before they meet.
+    """
+    parts = ("database", "schema", "name")
+    written = history.where(F.col("modified_object_name").isNotNull())
+    pieces = [N.name_piece("modified_object_name", i + 1).alias(p) for i, p in enumerate(parts)]
+    last = written.groupBy(*pieces).agg(F.max("query_start_time").alias("last_write"))
+    links = history.where(history_edge_filter(history)).select(*observed_key_columns()).distinct()
+
+    def written_last(prefix: str, when: str) -> DataFrame:
+        names = (f"{prefix}_database", f"{prefix}_schema", f"{prefix}_object_name")
+        return last.select(*[F.col(p).alias(f"w_{n}") for p, n in zip(parts, names)], F.col("last_write").alias(when))
+
+    def same(prefix: str):
+        names = (f"{prefix}_database", f"{prefix}_schema", f"{prefix}_object_name")
+        return [F.col(n).eqNullSafe(F.col(f"w_{n}")) for n in names]
+
+    return (
+        links.join(written_last("referencing", "last_write"), same("referencing"))
+        .join(written_last("referenced", "source_write"), same("referenced"))
+        .where("source_write > last_write")
+        .groupBy(*[F.col(f"referencing_{n}").alias(p) for n, p in zip(("database", "schema", "object_name"), parts)])
+        .agg(
+            F.max("last_write").alias("last_write"), F.count(F.lit(1)).alias("newer_sources"),
+            F.max("source_write").alias("newest_source_write"),
+        )
+    )

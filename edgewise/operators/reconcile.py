@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from edgewise.functions import names as N
 from edgewise.functions import rules
 from edgewise.operators.naming import endpoint_names, with_endpoint_names
+from edgewise.schemas import EDGE_COLUMNS
 
 PROCESS_TYPES = (rules.PLAIN_PROCESS, rules.STAGE_LOAD_PROCESS)
 
@@ -166,16 +167,15 @@ def _flag(df: DataFrame, keys: DataFrame, left: tuple[str, str], flag: str) -> D
     return df.join(marks, list(left), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def reconciliation_report(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Edges counted by their first outcome: ``missing_source``, ``missing_target``, ``exists`` or ``new``.
+_PROCESS_KEY = (
+    "src_type_name", "src_qualified_name", "dst_type_name", "dst_qualified_name", "process_type",
+    "process_qualified_name",
+)
 
-    The edges are first reduced to one row per (source, target, process) key
-    with an edge count, so the three lookups touch keys, not edges.
-    """
-    named = with_endpoint_names(edges, host)
-    keys = named.groupBy(
-        "src_type_name", "src_qualified_name", "dst_type_name", "dst_qualified_name", "process_type", "process_qualified_name"
-    ).agg(F.count(F.lit(1)).alias("edges"))
+
+def _key_status(named: DataFrame, catalog: DataFrame, host: str) -> DataFrame:
+    """One row per (source, target, process) key with its number of edges and first outcome."""
+    keys = named.groupBy(*_PROCESS_KEY).agg(F.count(F.lit(1)).alias("edges"))
     objects = catalog_keys(catalog, object_prefix(host))
     processes = catalog_keys(catalog, process_prefix(host))
     flagged = _flag(keys, objects, ("src_type_name", "src_qualified_name"), "has_source")
@@ -187,7 +187,27 @@ def reconciliation_report(edges: DataFrame, catalog: DataFrame, host: str = rule
         .when(F.col("has_process"), "exists")
         .otherwise("new")
     )
-    return flagged.groupBy(status.alias("status")).agg(F.sum("edges").cast("bigint").alias("edges"))
+    return flagged.select(*_PROCESS_KEY, "edges", status.alias("status"))
+
+
+def reconciliation_report(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Edges counted by their first outcome: ``missing_source``, ``missing_target``, ``exists`` or ``new``.
+
+    The edges are first reduced to one row per (source, target, process) key
+    with an edge count, so the three lookups touch keys, not edges.
+    """
+    status = _key_status(with_endpoint_names(edges, host), catalog, host)
+    return status.groupBy("status").agg(F.sum("edges").cast("bigint").alias("edges"))
+
+
+def edge_outcomes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Every edge with the process it becomes and its outcome, as :func:`reconciliation_report` counts them."""
+    named = with_endpoint_names(edges, host)
+    status = _key_status(named, catalog, host).select(*[F.col(k).alias(f"k_{k}") for k in _PROCESS_KEY], "status")
+    same = [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in _PROCESS_KEY]
+    return named.join(status, same, "left").select(
+        *EDGE_COLUMNS, "process_type", "process_qualified_name", "status"
+    )
 
 
 def missing_endpoints(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -23,8 +23,9 @@ VALIDATED_COLUMNS = EDGE_COLUMNS + ["host"]
 class LineageValidationError(ValueError):
     """The edge batch breaks the contract; the message names each offending column."""
 
-    def __init__(self, message: str, violations: list[tuple[str, int | None]]):
+    def __init__(self, message: str, violations: list[tuple[str, int | None]], report: list[Row] | None = None):
         super().__init__(message)
+        self.report = report or []
         self.message = message
         self.violations = violations
 
@@ -71,17 +72,21 @@ def check_edges(edges: DataFrame) -> DataFrame:
     """Raise :class:`LineageValidationError` when any column breaks the contract.
 
     The report is a handful of rows, so it is fetched to the driver; the edges
-    themselves never are. Returns the report on success.
+    themselves never are. Returns the report on success; the error carries it too.
     """
     report = validation_report(edges)
-    rows = report.where("violation").collect()
-    if rows:
-        violations = [(r["column_name"], r["null_rows"]) for r in rows]
-        detail = ", ".join(
-            f"{name} ({'missing or not a string' if n is None else f'{n} NULL rows'})" for name, n in violations
-        )
-        raise LineageValidationError(f"lineage edges break the schema contract: {detail}", violations)
-    return report
+    rows = report.collect()
+    types = dict(edges.dtypes)
+
+    def fault(column: str, nulls: int | None) -> str:
+        kind = types.get(column)
+        return "missing" if kind is None else f"{nulls} NULL rows" if kind == "string" else f"{kind}, not a string"
+
+    violations = [(r["column_name"], r["null_rows"]) for r in rows if r["violation"]]
+    if violations:
+        detail = ", ".join(f"{name} ({fault(name, n)})" for name, n in violations)
+        raise LineageValidationError(f"lineage edges break the schema contract: {detail}", violations, rows)
+    return edges.sparkSession.createDataFrame(rows, report.schema)
 
 
 def _required(edges: DataFrame) -> list[str]:

@@ -32,7 +32,6 @@ from edgewise.operators.edges import focus_edges, lineage_view
 from edgewise.operators.reconcile import (
     as_catalog_entities,
     as_processes,
-    linked_processes,
     new_linked_processes,
     reconciliation_report,
 )
@@ -146,9 +145,3 @@ def catalog_after_sync(
     new_rows = as_catalog_entities(new_linked_processes(edges, catalog, host), run_ts)
     catalog.unionByName(new_rows).write.mode("errorifexists").parquet(output_path)
     return read_catalog(spark, output_path)
-
-
-def current_linked_processes(warehouse: Warehouse, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Processes of the current lineage whose two endpoints the catalog holds."""
-    edges = lineage_view(warehouse.dependencies, warehouse.stages, warehouse.history)
-    return linked_processes(edges, catalog, host)

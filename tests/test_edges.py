@@ -223,3 +223,10 @@ def test_integration_stage_coverage_pairs_integrations_with_their_stages(spark):
         key=repr,
     )
     assert out.where("published").collect()[0]["process_qualified_name"] == published
+
+
+def test_another_scope_pattern_finds_its_own_edges(spark):
+    history = history_df(spark, [access("DEV_A.S.T", "DEV_B.S.U"), access("PRD_A.S.T", "PRD_B.S.U"), access("DEVXA.S.T", "X.S.U")])
+    found = rows_of(E.observed_edges(history, scope_pattern="DEV_%"))
+    assert sorted(r[0] for r in found) == ["DEVXA", "DEV_A"]
+    assert len(rows_of(E.observed_edges(history, scope_pattern="%"))) == 3

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise import jobs
 from edgewise.operators import edges as E
 from edgewise.operators import history as H
 from edgewise.operators import reconcile as R
@@ -131,3 +132,21 @@ def test_streams_resume_from_their_checkpoint_when_files_arrive_later(spark, roo
     assert first <= edges.count()
     assert spark_rows(edges) == spark_rows(E.observed_edges(w.history))
     assert spark_rows(hs.edge_activity(spark, f"{scratch}/act")) == spark_rows(H.edge_access_counts(w.history))
+
+
+def test_edge_outcomes_add_up_to_the_report(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    outcomes = jobs.edge_outcomes(spark, root)
+    counted = {r["status"]: r["count"] for r in outcomes.groupBy("status").count().collect()}
+    assert counted == {r.status: r.edges for r in jobs.reconciliation_report(spark, root).collect()}
+    assert outcomes.count() == jobs.lineage_view(spark, root).count()
+
+
+def test_a_violation_raises_with_the_whole_report(spark):
+    from edgewise.operators.validate import VALIDATED_COLUMNS, check_edges
+
+    good = spark.createDataFrame([("x",) * len(VALIDATED_COLUMNS)], VALIDATED_COLUMNS)
+    assert check_edges(good).count() == len(VALIDATED_COLUMNS)
+    with pytest.raises(LineageValidationError, match="host .int, not a string") as error:
+        check_edges(good.selectExpr(*VALIDATED_COLUMNS[:-1], "1 as host"))
+    assert [r.column_name for r in error.value.report if r.violation] == ["host"]
