@@ -22,7 +22,7 @@ from edgewise.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 

@@ -93,7 +93,7 @@ def _compare(distance: int):
     """Rows come sorted by tile, those that live there first; returns links that join all close fingerprints."""
 
     def links(home: np.ndarray, others: np.ndarray):
-        step = max(1, (1 << 21) // max(1, len(home)))
+        step = max(1, (1 << 19) // max(1, len(home)))
         for at in range(0, len(others), step):
             some = others[at : at + step]
             a, b = np.nonzero(np.bitwise_count(some[:, None] ^ home[None, :]) <= distance)

@@ -1,7 +1,7 @@
 """Array views of text columns: bytes, words and hashes of any stretch of text.
 
 Everything works on Arrow columns inside a task. Large batches are cut into
-pieces of a megabyte, so memory stays bounded whatever the batch holds;
+pieces of half a megabyte, so memory stays bounded whatever the batch holds;
 a single longer text forms a piece of its own.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C55)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

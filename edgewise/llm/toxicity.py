@@ -64,7 +64,7 @@ def expressions(column) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches):
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for part in pieces(batch, "text"):
             bucket, row = expressions(part.column("text"))
@@ -72,13 +72,12 @@ def _count(batches):
             pairs = np.unique((row << BUCKET_BITS) | bucket)
             bucket, row = pairs & ((1 << BUCKET_BITS) - 1), pairs >> BUCKET_BITS
             toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[row]
-            for label in (0, 1):
-                counts[label] += np.bincount(bucket[toxic == label], minlength=1 << BUCKET_BITS)
+            np.add.at(counts, (toxic.astype(np.int64), bucket), 1)
     some = np.flatnonzero(counts.any(axis=0))
     for at in range(0, len(some), 100_000):
         own = some[at : at + 100_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(own), pa.array(counts[1, own]), pa.array(counts[0, own])], ["bucket", "toxic", "ordinary"]
+            [pa.array(own), *[pa.array(counts[label, own], pa.int64()) for label in (1, 0)]], ["bucket", "toxic", "ordinary"]
         )
 
 
