@@ -22,7 +22,7 @@ from edgewise.llm.text import Hashes, utf8
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_KNOWN_LIMIT = 1_500_000
+_KNOWN_LIMIT = 1_000_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
