@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder that holds one Parquet dataset per
 table (``object_dependencies``, ``stages``, ``access_history``,
-``catalog_entities``) and returns its result as a DataFrame. Jobs that write
+``access_arrivals``, ``catalog_entities``) and returns its result as a DataFrame. Jobs that write
 (purge, snapshots, quarantine, closure) write under a fresh folder in the
 session's checkpoint folder and return what they wrote. The defaults are the
 production ones: host, focus object, purge term and batch size.
@@ -10,6 +10,8 @@ production ones: host, focus object, purge term and batch size.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions import rules
@@ -117,6 +119,11 @@ def missing_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return R.missing_endpoints(_view(spark, root), load_catalog(spark, root), HOST)
 
 
+def endpoint_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued entities that endpoints missing from the catalog probably mean."""
+    return R.endpoint_matches(_rows(spark, root), load_catalog(spark, root), HOST)
+
+
 def existing_processes(spark: SparkSession, root: str) -> DataFrame:
     return R.existing_processes(_view(spark, root), load_catalog(spark, root), HOST)
 
@@ -159,6 +166,15 @@ def catalog_after_sync(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def mirror_catalog_lineage(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Writes the mirrored snapshot and the list of deleted processes; returns the snapshot."""
+    base = fresh_dir(spark, "catalog-mirror")
+    return sync.mirror_catalog_lineage(
+        spark, load_warehouse(spark, root), table_path(root, "catalog_entities"),
+        f"{base}/snapshot", f"{base}/deleted", HOST, run_ts,
+    )
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -333,6 +349,14 @@ def downstream_reach_counts(spark: SparkSession, root: str) -> DataFrame:
     return G.downstream_reach_counts(_rows(spark, root))
 
 
+def rebuild_order(spark: SparkSession, root: str) -> DataFrame:
+    return G.rebuild_order(_rows(spark, root))
+
+
+def storage_provenance(spark: SparkSession, root: str) -> DataFrame:
+    return G.storage_provenance(_rows(spark, root))
+
+
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     """Writes the closure as a table under the checkpoint folder and returns it."""
     return outputs.write_closure(_rows(spark, root), fresh_dir(spark, "lineage-closure"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edgewise.functions import rules
 from edgewise.functions.names import split_object_name
 from edgewise.schemas import EDGE_COLUMNS
-from edgewise.session import BROADCAST_ROW_LIMIT
+from edgewise.session import broadcast_if_small
 
 
 def _like(col: Column, pattern: str) -> Column:
@@ -131,11 +131,6 @@ def scoped_stages(stages: DataFrame, databases: Sequence[str] = rules.PRODUCTION
     )
 
 
-def _broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after measuring it; a larger side is joined without a broadcast."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def _declared_columns(d: DataFrame, name: Column, url: Column, database: Column, schema: Column) -> list[Column]:
     return [
         database.alias("referenced_database"),
@@ -207,7 +202,7 @@ def _unmatched_rows(deps: DataFrame, stages: DataFrame, exclude_pattern: str) ->
         F.col("referenced_database").isNull() | F.col("referenced_schema").isNull()
     ).distinct()
     groups = stages.groupBy("stage_catalog", "stage_schema").agg(_sole_name(stages))
-    paired = unlocated.join(_broadcast_if_small(groups), unmatched(F.col("sole_name")), "inner")
+    paired = unlocated.join(broadcast_if_small(groups), unmatched(F.col("sole_name")), "inner")
     paired_rows = paired.select(
         *_declared_columns(
             paired,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions import rules
 from edgewise.operators.components import connected_components
-from edgewise.session import BROADCAST_ROW_LIMIT, materialize
+from edgewise.session import broadcast_if_small, fits_broadcast, materialize
 
 _OBJ = ("database", "schema", "name")
 _SRC = ("referenced_database", "referenced_schema", "referenced_object_name")
@@ -58,7 +58,7 @@ def lineage_graph(edges: DataFrame) -> LineageGraph:
 
     # The object table is checkpointed and reports no size, so measure it: a
     # small one is broadcast to both joins and the edge pairs stay in place.
-    small = objects.count() <= BROADCAST_ROW_LIMIT
+    small = fits_broadcast(objects)
     s = F.broadcast(ids("src")) if small else ids("src")
     d = F.broadcast(ids("dst")) if small else ids("dst")
     linked = pairs.join(
@@ -74,18 +74,13 @@ def _names(objects: DataFrame, id_col: str, prefix: str) -> DataFrame:
     )
 
 
-def _small_side(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint when a count proves it small; otherwise unchanged (shuffled)."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
-
-
 def _name_lookup(objects: DataFrame):
-    """``_names`` over ``objects``, broadcast when a count proves the object table small.
+    """``_names`` over ``objects``, broadcast when the object table is measured to be small.
 
     Pair results (closure, impact) are far larger than the object table, so
     a broadcast lookup spares shuffling every pair once per named end.
     """
-    small = objects.count() <= BROADCAST_ROW_LIMIT
+    small = fits_broadcast(objects)
 
     def lookup(id_col: str, prefix: str) -> DataFrame:
         named = _names(objects, id_col, prefix)
@@ -104,7 +99,7 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     Each round expands only the newest frontier, then removes pairs already
     reached. The rounds' results are kept as separate checkpointed tables, so
     no round rewrites what earlier rounds found. The link table is broadcast
-    when a count proves it small, which keeps a hub's frontier from being
+    when it is measured to be small, which keeps a hub's frontier from being
     shuffled onto one task by the expansion join. When every node is an
     origin, each frontier is partitioned by origin, so all candidates of one
     origin meet in one task and the map-side part of the deduplication removes
@@ -114,10 +109,16 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     first = links.select(F.col("src").alias("origin"), F.col("dst").alias("node"))
     if starts is not None:
         first = first.join(starts.select("origin").distinct(), "origin", "left_semi")
-    step_links = _small_side(links)
+    return _walk(first, links, by_origin=starts is None)
+
+
+def _walk(first: DataFrame, links: DataFrame, by_origin: bool = False, origin_is_node: bool = True) -> DataFrame:
+    """The rounds behind :func:`reach`, from the ``(origin, node)`` pairs that count as one hop."""
+    step_links = broadcast_if_small(links)
+    returns = F.col("origin") == F.col("node") if origin_is_node else F.lit(False)
 
     def spread(df: DataFrame) -> DataFrame:
-        return df.repartition("origin") if starts is None else df
+        return df.repartition("origin") if by_origin else df
 
     frontier = materialize(spread(first.distinct()))
     levels = [frontier.withColumn("hops", F.lit(1))]
@@ -127,7 +128,7 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         step = (
             frontier.join(step_links, frontier["node"] == step_links["src"], "inner")
             .select(frontier["origin"], step_links["dst"].alias("node"))
-            .where(F.col("origin") != F.col("node"))
+            .where(~returns)
             .distinct()
             .join(seen, ["origin", "node"], "left_anti")
         )
@@ -176,6 +177,22 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     )
 
 
+def _condense(g: LineageGraph) -> tuple[DataFrame, DataFrame]:
+    """``(id, comp)``, each object's strongly connected group, and the links between groups: a graph without loops."""
+    members = strongly_connected(g.links)
+    comp = materialize(
+        g.objects.select("id").join(members, "id", "left").select("id", F.coalesce("label", "id").alias("comp"))
+    )
+    between = (
+        g.links.join(comp.select(F.col("id").alias("src"), F.col("comp").alias("a")), "src")
+        .join(comp.select(F.col("id").alias("dst"), F.col("comp").alias("b")), "dst")
+        .where(F.col("a") != F.col("b"))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .distinct()
+    )
+    return comp, materialize(between)
+
+
 def downstream_reach_counts(edges: DataFrame) -> DataFrame:
     """For every object, how many distinct objects lie downstream of it at any depth.
 
@@ -186,21 +203,10 @@ def downstream_reach_counts(edges: DataFrame) -> DataFrame:
     small one.
     """
     g = lineage_graph(edges)
-    members = strongly_connected(g.links)
-    comp = g.objects.select("id").join(members, "id", "left").select(
-        "id", F.coalesce("label", "id").alias("comp")
-    )
-    comp = materialize(comp)
+    comp, condensed = _condense(g)
     sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    condensed = (
-        g.links.join(comp.select(F.col("id").alias("src"), F.col("comp").alias("a")), "src")
-        .join(comp.select(F.col("id").alias("dst"), F.col("comp").alias("b")), "dst")
-        .where(F.col("a") != F.col("b"))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .distinct()
-    )
     below = (
-        reach(materialize(condensed))
+        reach(condensed)
         .join(sizes.select(F.col("comp").alias("node"), "size"), "node")
         .groupBy(F.col("origin").alias("comp"))
         .agg(F.sum("size").alias("below"))
@@ -342,9 +348,9 @@ def lineage_levels(edges: DataFrame) -> DataFrame:
     g = lineage_graph(edges)
     roots = g.objects.select("id").join(g.links.select(F.col("dst").alias("id")), "id", "left_anti")
     frontier = materialize(roots)
-    visited = frontier.withColumn("level", F.lit(0))
-    level = 0
+    levels = [frontier.withColumn("level", F.lit(0))]
     while True:
+        visited = reduce(DataFrame.unionByName, levels)
         step = (
             frontier.join(g.links, frontier["id"] == g.links["src"])
             .select(g.links["dst"].alias("id"))
@@ -354,11 +360,53 @@ def lineage_levels(edges: DataFrame) -> DataFrame:
         frontier = materialize(step)
         if frontier.isEmpty():
             break
-        level += 1
-        visited = materialize(visited.unionByName(frontier.withColumn("level", F.lit(level))))
+        levels.append(frontier.withColumn("level", F.lit(len(levels))))
     return g.objects.join(visited, "id", "left").select(*_OBJ, F.col("level").cast("int").alias("level"))
 
 
+def rebuild_order(edges: DataFrame) -> DataFrame:
+    """Every object with the ``wave`` in which it can be rebuilt, after everything that feeds it.
+
+    Objects that feed each other in a loop share a wave and are rebuilt
+    together; ``group_size`` counts them. Each round takes the groups that
+    nothing left feeds and drops their links, so there are as many rounds as
+    the longest chain of groups has members, each over fewer links.
+    """
+    g = lineage_graph(edges)
+    comp, links = _condense(g)
+    waiting = comp.select("comp").distinct()
+    waves: list[DataFrame] = []
+    while not links.isEmpty():
+        fed = materialize(links.select(F.col("dst").alias("comp")).distinct())
+        waves.append(waiting.join(fed, "comp", "left_anti").withColumn("wave", F.lit(len(waves))))
+        links = materialize(links.join(fed.withColumnRenamed("comp", "src"), "src", "left_semi"))
+        waiting = fed
+    waves.append(waiting.withColumn("wave", F.lit(len(waves))))
+    sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("group_size"))
+    placed = comp.join(reduce(DataFrame.unionByName, waves), "comp").join(sizes, "comp")
+    return g.objects.join(placed, "id").select(*_OBJ, "wave", "group_size")
+
+
+def storage_provenance(edges: DataFrame) -> DataFrame:
+    """Every storage URL with each object its data reaches, and the fewest hops: 1 where the URL is loaded.
+
+    An edge with a stage URL loads its target from that URL. From there the
+    data follows the lineage; loops add nothing.
+    """
+    g = lineage_graph(edges)
+    loads = materialize(
+        edges.where(F.col("stage_url") != rules.OBSERVED_STAGE_URL)
+        .select("stage_url", *[F.col(c).alias(o) for c, o in zip(_DST, _OBJ)])
+        .distinct()
+    )
+    urls = materialize(loads.select("stage_url").distinct().withColumn("origin", F.monotonically_increasing_id()))
+    ids = g.objects.select(F.col("id").alias("node"), *[F.col(c).alias(f"o_{c}") for c in _OBJ])
+    first = loads.join(ids, [F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in _OBJ]).join(urls, "stage_url")
+    reached = _walk(first.select("origin", "node"), g.links, origin_is_node=False)
+    named = reached.join(_name_lookup(g.objects)("node", ""), "node").join(broadcast_if_small(urls), "origin")
+    return named.select("stage_url", *_OBJ, "hops")
+
+
 def top_hub_objects(edges: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` objects with the most distinct direct neighbours, upstream and downstream together."""
     g = lineage_graph(edges)

@@ -9,13 +9,14 @@ one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions import names as N
 from edgewise.functions import rules
 from edgewise.operators.edges import history_edge_filter, observed_key_columns
 from edgewise.schemas import EDGE_KEY
+from edgewise.session import broadcast_if_small
 
 
 def _named(history: DataFrame) -> DataFrame:
@@ -279,3 +280,69 @@ def outdated_objects(history: DataFrame) -> DataFrame:
             F.max("source_write").alias("newest_source_write"),
         )
     )
+
+
+# ---------------------------------------------------------------- raw logs and arrival times
+
+
+def flatten_access_log(logs: DataFrame) -> DataFrame:
+    """One row per object read and object written of each query: the layout of ``access_history``.
+
+    ``logs`` has ``query_id``, ``query_start_time``, ``user_name`` and the lists
+    ``objects_read`` and ``objects_written`` of ``(id, name, domain)``. If one list
+    is empty or NULL, its columns are NULL; if both are, the query gives no row.
+    Repeated deliveries of a query add nothing.
+    """
+    def columns(item: str, prefix: str) -> list[Column]:
+        return [F.col(f"{item}.{part}").alias(f"{prefix}_object_{part}") for part in ("id", "name", "domain")]
+
+    touched = F.coalesce(F.array_size("objects_read"), F.lit(0)) + F.coalesce(F.array_size("objects_written"), F.lit(0)) > 0
+    query = ["query_id", "query_start_time", "user_name"]
+    return (
+        logs.where(touched)
+        .select(*query, "objects_written", F.explode_outer("objects_read").alias("r"))
+        .select(*query, "r", F.explode_outer("objects_written").alias("w"))
+        .select(*query, *columns("r", "source"), *columns("w", "modified"))
+        .distinct()
+    )
+
+
+def with_arrival(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """History rows with ``arrived_at``, the first delivery of their query; rows never delivered are left out."""
+    first = arrivals.groupBy("query_id").agg(F.min("arrived_at").alias("arrived_at"))
+    return history.join(first, "query_id").select(
+        "query_id", "query_start_time", "user_name", "source_object_name", "modified_object_name", "arrived_at"
+    )
+
+
+def late_rows(arrived: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
+    """Rows that started more than ``allowed_seconds`` before the newest query that arrived strictly earlier.
+
+    ``arrived`` comes from :func:`with_arrival`. Its newest start is kept per
+    delivery time, then carried forward within each day of deliveries and from
+    day to day, so no task ever sorts more than one day's delivery times, or
+    one row per day.
+    """
+    day = F.to_date("arrived_at").alias("day")
+    peaks = arrived.groupBy(day, "arrived_at").agg(F.max("query_start_time").alias("newest"))
+    before = (Window.unboundedPreceding, -1)
+    days = peaks.groupBy("day").agg(F.max("newest").alias("newest")).select(
+        "day", F.max("newest").over(Window.orderBy("day").rowsBetween(*before)).alias("earlier_days")
+    )
+    same_day = F.max("newest").over(Window.partitionBy("day").orderBy("arrived_at").rowsBetween(*before))
+    seen = (
+        peaks.select("day", "arrived_at", same_day.alias("same_day"))
+        .join(days, "day")
+        .select("arrived_at", F.greatest("same_day", "earlier_days").alias("newest_seen"))
+    )
+    behind = (F.unix_micros("newest_seen") - F.unix_micros("query_start_time")) / F.lit(1e6)
+    return (
+        arrived.join(broadcast_if_small(seen), "arrived_at")
+        .select(*[c for c in arrived.columns if c != "arrived_at"], "newest_seen", behind.alias("behind_seconds"))
+        .where(F.col("behind_seconds") > allowed_seconds)
+    )
+
+
+def late_access_rows(history: DataFrame, arrivals: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
+    """Access rows that came later than allowed, exact repeats kept."""
+    return late_rows(with_arrival(history, arrivals), allowed_seconds)

@@ -8,7 +8,9 @@ prefix predicates that Parquet pushes into the scan.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -244,6 +246,36 @@ def missing_endpoints(edges: DataFrame, catalog: DataFrame, host: str = rules.WA
     return counted.join(catalog_keys(catalog, object_prefix(host)), ["type_name", "qualified_name"], "left_anti")
 
 
+def endpoint_matches(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """For endpoints the catalog lacks, its entities for the same object under another kind or spelling.
+
+    ``reason`` is ``kind`` when database, schema and name are equal and only
+    the type differs, ``spelling`` when they are equal once outer blanks and
+    letter case are ignored. Several candidates give several rows.
+    """
+    ours = catalog.where(F.col("qualified_name").startswith(object_prefix(host)))
+    missing = endpoint_names(edges, host).join(
+        catalog_keys(ours), ["type_name", "qualified_name"], "left_anti"
+    ).select("database", "schema", "name", "domain")
+    pattern = "(?s)^snowflake://" + re.escape(host) + "/databases/([^/]*)/schemas/([^/]*)/([^/]*)/(.*)$"
+    d, s, kind, n = (F.regexp_extract("qualified_name", pattern, i) for i in range(1, 5))
+    found = (
+        ours.where(F.col("qualified_name").rlike(pattern))
+        .dropDuplicates(["guid"])
+        .select(
+            "guid", "type_name", "qualified_name", d.alias("d"), s.alias("s"),
+            F.when((kind == "stages") & n.startswith("@"), F.substr(n, F.lit(2))).otherwise(n).alias("n"),
+        )
+    )
+    sides = (("database", "d"), ("schema", "s"), ("name", "n"))
+    alike = [F.lower(F.trim(missing[a])) == F.lower(F.trim(found[b])) for a, b in sides]
+    equal = reduce(Column.__and__, [missing[a] == found[b] for a, b in sides])
+    return missing.join(found, alike).select(
+        "database", "schema", "name", "domain", F.when(equal, "kind").otherwise("spelling").alias("reason"),
+        "guid", "type_name", "qualified_name",
+    )
+
+
 def existing_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Processes of the edges that the catalog already holds, with its guid and the edge count behind each."""
     counts = (

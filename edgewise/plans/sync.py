@@ -25,7 +25,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from edgewise.functions import rules
 from edgewise.operators.edges import focus_edges, lineage_view
@@ -34,10 +35,11 @@ from edgewise.operators.reconcile import (
     as_processes,
     new_linked_processes,
     reconciliation_report,
+    stale_catalog_processes,
 )
-from edgewise.operators.validate import check_edges, tag_host
+from edgewise.operators.validate import LineageValidationError, check_edges, tag_host
 from edgewise.session import materialize
-from edgewise.sources.tables import Warehouse, read_catalog
+from edgewise.sources.tables import Warehouse, read_catalog, read_published_edges, read_written
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,10 @@ TYPE_DEFS = StructType(
 )
 
 
+class LineageSourceError(RuntimeError):
+    """A published lineage view is missing, unreadable or breaks the contract; ``__cause__`` says which."""
+
+
 @dataclass(frozen=True)
 class SyncResult:
     appended: DataFrame
@@ -63,12 +69,8 @@ def register_process_type(
     super_types: tuple[str, ...] = rules.STAGE_LOAD_SUPER_TYPES,
 ) -> None:
     """Record an entity type (by default the stage-load process, a DataSet and a Process) once."""
-    try:
-        known = spark.read.schema(TYPE_DEFS).parquet(types_path).where(F.col("name") == name)
-        if not known.isEmpty():
-            return
-    except AnalysisException:
-        pass
+    if not read_written(spark, types_path, TYPE_DEFS).where(F.col("name") == name).isEmpty():
+        return
     spark.createDataFrame([(name, list(super_types))], TYPE_DEFS).coalesce(1).write.mode("append").parquet(types_path)
 
 
@@ -100,8 +102,14 @@ def sync_lineage(
     """Run the sync against the catalog table at ``catalog_path`` (read, then appended to)."""
     run_ts = run_ts or _utc_now()
     register_process_type(spark, types_path or catalog_path.rstrip("/") + "_types")
+    return _append_missing(spark, validated_edges(warehouse, host, focus), catalog_path, host, run_ts)
+
+
+def _append_missing(
+    spark: SparkSession, edges: DataFrame, catalog_path: str, host: str, run_ts: datetime
+) -> SyncResult:
+    """Steps 3 and 4: plan the processes that the catalog lacks for validated edges, and append them."""
     catalog = read_catalog(spark, catalog_path)
-    edges = validated_edges(warehouse, host, focus)
     linked = materialize(new_linked_processes(edges, catalog, host))
     report = materialize(reconciliation_report(edges, catalog, host))
     if linked.isEmpty():
@@ -123,6 +131,57 @@ def sync_all_lineage(
     return sync_lineage(spark, warehouse, catalog_path, host, None, run_ts, types_path)
 
 
+def sync_from_view(
+    spark: SparkSession,
+    view: str,
+    catalog_path: str,
+    host: str = rules.WAREHOUSE_HOST,
+    run_ts: datetime | None = None,
+    types_path: str | None = None,
+) -> SyncResult:
+    """The whole sync from a lineage view that is already published, a Parquet path or a table name.
+
+    The raw metadata is not read. Raises :class:`LineageSourceError` before any
+    process is written if the view cannot be read or breaks the contract.
+    """
+    register_process_type(spark, types_path or catalog_path.rstrip("/") + "_types")
+    try:
+        edges = materialize(tag_host(read_published_edges(spark, view), host))
+        check_edges(edges)
+    except (PySparkException, Py4JJavaError, LineageValidationError) as cause:
+        raise LineageSourceError(f"cannot sync from the lineage view {view}: {cause}") from cause
+    return _append_missing(spark, edges, catalog_path, host, run_ts or _utc_now())
+
+
+def mirror_catalog_lineage(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    catalog_path: str,
+    output_path: str,
+    deleted_path: str,
+    host: str = rules.WAREHOUSE_HOST,
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Write a catalog snapshot whose lineage equals the warehouse's, and log the deleted processes.
+
+    Processes that no current edge explains are left out and listed in
+    ``deleted_path``; missing ones are added; every other row passes unchanged.
+    Nothing is written if an edge breaks the contract. Applying the job to its
+    own output changes nothing.
+    """
+    if output_path.rstrip("/") == catalog_path.rstrip("/"):
+        raise ValueError("the new snapshot must not overwrite the input catalog")
+    catalog = read_catalog(spark, catalog_path)
+    edges = validated_edges(warehouse, host, None)
+    stale_catalog_processes(edges, catalog, host).write.mode("errorifexists").parquet(deleted_path)
+    deleted = spark.read.parquet(deleted_path)
+    log.info("%d processes are no longer explained by any edge", deleted.count())
+    new_rows = as_catalog_entities(new_linked_processes(edges, catalog, host), run_ts or _utc_now())
+    kept = catalog.join(deleted.select("guid"), "guid", "left_anti").select(*catalog.columns)
+    kept.unionByName(new_rows).write.mode("errorifexists").parquet(output_path)
+    return read_catalog(spark, output_path)
+
+
 def catalog_after_sync(
     spark: SparkSession,
     warehouse: Warehouse,

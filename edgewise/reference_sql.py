@@ -607,8 +607,81 @@ FROM r GROUP BY {_EDGE_KEY}
 HAVING min(query_start_time) >= TIMESTAMPTZ '2026-12-01 00:00:00+00'
 """
 
+ENDPOINT_MATCHES_SQL = f"""
+WITH {_VIEW}, {_ENDPOINTS}, {_KEYS},
+m AS (
+  SELECT * FROM e WHERE NOT EXISTS (
+    SELECT 1 FROM k WHERE k.type_name = {_type("dom")} AND k.qualified_name = {_qualified("db", "sch", "nm", "dom")})
+),
+p AS (
+  SELECT DISTINCT guid, type_name, qualified_name,
+    regexp_extract(qualified_name, '^snowflake://{HOST}/databases/([^/]*)/schemas/([^/]*)/([^/]*)/(.*)$',
+      ['d', 's', 'kind', 'n'], 's') AS x
+  FROM catalog_entities
+  WHERE regexp_matches(qualified_name, '^snowflake://{HOST}/databases/[^/]*/schemas/[^/]*/[^/]*/')
+),
+c AS (
+  SELECT guid, type_name, qualified_name, x.d AS d, x.s AS s,
+    CASE WHEN x.kind = 'stages' AND starts_with(x.n, '@') THEN substr(x.n, 2) ELSE x.n END AS n
+  FROM p
+)
+SELECT db AS database, sch AS schema, nm AS name, dom AS domain,
+  CASE WHEN db = d AND sch = s AND nm = n THEN 'kind' ELSE 'spelling' END AS reason, guid, type_name, qualified_name
+FROM m JOIN c ON lower(trim(db, ' ')) = lower(trim(d, ' ')) AND lower(trim(sch, ' ')) = lower(trim(s, ' '))
+  AND lower(trim(nm, ' ')) = lower(trim(n, ' '))
+"""
+
+FLATTEN_ACCESS_HISTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT query_id, query_start_time, user_name,
+    source_object_id AS ri, source_object_name AS rn, source_object_domain AS rd
+  FROM access_history WHERE coalesce(source_object_id::VARCHAR, source_object_name, source_object_domain) IS NOT NULL
+),
+w AS (
+  SELECT DISTINCT query_id, query_start_time, user_name,
+    modified_object_id AS wi, modified_object_name AS wn, modified_object_domain AS wd
+  FROM access_history
+  WHERE coalesce(modified_object_id::VARCHAR, modified_object_name, modified_object_domain) IS NOT NULL
+)
+SELECT query_id, query_start_time, user_name, ri, rn, rd, wi, wn, wd
+FROM r FULL JOIN w USING (query_id, query_start_time, user_name)
+"""
+
+LATE_ACCESS_ROWS_SQL = """
+WITH a AS (SELECT query_id, min(arrived_at) AS arrived_at FROM access_arrivals GROUP BY query_id),
+h AS (SELECT * FROM access_history JOIN a USING (query_id)),
+peaks AS (SELECT arrived_at, max(query_start_time) AS newest FROM h GROUP BY arrived_at),
+seen AS (
+  SELECT arrived_at, max(newest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM peaks
+)
+SELECT query_id, query_start_time, user_name, source_object_name, modified_object_name, newest_seen,
+  (epoch_us(newest_seen) - epoch_us(query_start_time)) / 1e6 AS behind_seconds
+FROM h JOIN seen USING (arrived_at) WHERE newest_seen - query_start_time > INTERVAL 1 HOUR
+"""
+
+STORAGE_PROVENANCE_SQL = f"""
+WITH RECURSIVE {_VIEW},
+l AS (
+  SELECT DISTINCT struct_pack(d := referenced_database, s := referenced_schema, n := referenced_object_name) AS a,
+    struct_pack(d := referencing_database, s := referencing_schema, n := referencing_object_name) AS b
+  FROM v
+),
+walk AS (
+  SELECT DISTINCT stage_url,
+    struct_pack(d := referencing_database, s := referencing_schema, n := referencing_object_name) AS o, 1 AS hops
+  FROM v WHERE stage_url <> 'NULL'
+  UNION
+  SELECT stage_url, l.b, hops + 1 FROM walk JOIN l ON l.a = walk.o WHERE hops < 20
+)
+SELECT stage_url, o.d AS database, o.s AS schema, o.n AS name, min(hops) AS hops FROM walk GROUP BY stage_url, o
+"""
+
 # Query name -> reference SQL, for the queries SQL states exactly.
 REFERENCE_SQL = {
+    "endpoint_matches": ENDPOINT_MATCHES_SQL,
+    "flatten_access_history": FLATTEN_ACCESS_HISTORY_SQL,
+    "late_access_rows": LATE_ACCESS_ROWS_SQL,
     "observed_edges": OBSERVED_EDGES_SQL,
     "ordered_observed_edges": OBSERVED_EDGES_SQL,
     "streaming_observed_edges": OBSERVED_EDGES_SQL,

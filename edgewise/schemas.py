@@ -68,6 +68,8 @@ ACCESS_HISTORY = StructType(
 
 ENTITY_LINK = StructType(_strings("guid", "type_name", "qualified_name"))
 
+ACCESS_ARRIVALS = StructType(_strings("query_id") + [StructField("arrived_at", TimestampType(), True)])
+
 CATALOG_ENTITIES = StructType(
     _strings("guid", "type_name", "qualified_name", "name")
     + [
@@ -119,5 +121,6 @@ TABLE_SCHEMAS = {
     "object_dependencies": OBJECT_DEPENDENCIES,
     "stages": STAGES,
     "access_history": ACCESS_HISTORY,
+    "access_arrivals": ACCESS_ARRIVALS,
     "catalog_entities": CATALOG_ENTITIES,
 }

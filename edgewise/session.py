@@ -5,10 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Largest row count the jobs broadcast after measuring a side; beyond it they shuffle.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest measured size that the jobs broadcast; a larger side is shuffled.
+BROADCAST_BYTE_LIMIT = 32 << 20
 
 
 def build_session(
@@ -56,6 +57,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether all rows together, strings at their real length, stay within the broadcast limit."""
+    strings = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row_size = sum(strings, F.lit(16 * len(df.columns)))
+    return (df.agg(F.sum(row_size.cast("bigint"))).first()[0] or 0) <= BROADCAST_BYTE_LIMIT
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint when its measured size allows it; otherwise unchanged."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def materialize(df):
     """Cut the plan's lineage by writing it to the checkpoint folder.
 

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgewise import schemas
 
@@ -27,6 +30,28 @@ def read_metadata(spark: SparkSession, kind: str, source: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job appends to; no rows if it has not written any yet. Other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_published_edges(spark: SparkSession, source: str) -> DataFrame:
+    """A lineage view that is already published, from a Parquet path or a metastore table name.
+
+    Column names match in any letter case, other columns are left out, and
+    repeated rows count once. A missing column stays missing, for the validation to report.
+    """
+    table = spark.read.parquet(source) if "/" in source else spark.table(source)
+    found = {name.lower(): name for name in table.columns}
+    present = [name for name in schemas.EDGE_COLUMNS if name in found]
+    return table.select(*[F.col(f"`{found[name]}`").alias(name) for name in present]).distinct()
+
+
 def read_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The data catalog as one snapshot table instead of a lookup per entity."""
     return read_metadata(spark, "catalog_entities", source)

@@ -19,24 +19,26 @@ Two sink patterns are used:
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
-
-from pyspark.errors import AnalysisException
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from edgewise import schemas
 from edgewise.functions import names as N
 from edgewise.functions import rules
 from edgewise.operators.edges import declared_rows, history_edge_filter, observed_edge_columns, observed_key_columns
-from edgewise.operators.reconcile import as_processes, catalog_keys, linked_processes, process_prefix
+from edgewise.operators.history import late_access_rows
+from edgewise.operators.reconcile import as_catalog_entities, as_processes, new_linked_processes
 from edgewise.schemas import EDGE_KEY
-from edgewise.sources.tables import Warehouse, read_catalog
+from edgewise.session import materialize
+from edgewise.sources.tables import Warehouse, read_catalog, read_written
 
 log = logging.getLogger(__name__)
 
+
 def read_access_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Access history as a stream of the Parquet files appended to ``source_dir``."""
     reader = spark.readStream.schema(schemas.ACCESS_HISTORY)
@@ -137,32 +139,97 @@ def edge_activity(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+_EDGE_FIELDS = [StructField(name, StringType()) for name in EDGE_KEY]
+_BATCH_FIELD = StructField("batch_id", LongType())
+DAILY_PARTIALS = StructType(
+    _EDGE_FIELDS
+    + [StructField("query_id", StringType()), StructField("rows", LongType()), StructField("day", DateType()), _BATCH_FIELD]
+)
+DAILY_FINALS = StructType(
+    _EDGE_FIELDS
+    + [StructField("day", DateType()), StructField("rows", LongType()), StructField("queries", LongType()), _BATCH_FIELD]
+)
+NEWEST_TIMES = StructType([StructField("newest", TimestampType()), _BATCH_FIELD])
+
+
+def _daily_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*EDGE_KEY, "day").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("query_id").alias("queries")
+    )
+
+
+def _first_open_day(spark: SparkSession, table: str, batches: int, lateness: timedelta):
+    """The earliest day not final after the first ``batches`` micro-batches; None before any row was seen.
+
+    A day is final once the newest time seen lies more than ``lateness`` after the day's end.
+    """
+    newest = read_written(spark, f"{table}/newest", NEWEST_TIMES).where(F.col("batch_id") < batches)
+    wait = int(lateness / timedelta(microseconds=1)) + 1
+    return newest.agg(_day_of(F.timestamp_micros(F.unix_micros(F.max("newest")) - F.lit(wait)))).first()[0]
+
+
 def stream_daily_edge_activity(
-    spark: SparkSession, source_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = timedelta(days=3),
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per micro-batch, rows per (edge, UTC day, query); a late row lands in its own day."""
+    """Count rows and queries per (edge, UTC day), and write each day's counts once the day is final.
 
-    def reduce_batch(batch: DataFrame) -> DataFrame:
-        return _edge_rows(batch).groupBy(*EDGE_KEY, _day_of(F.col("query_start_time")).alias("day"), "query_id").agg(
+    ``table/partials`` holds each micro-batch's rows per (edge, day, query),
+    ``table/final/batch_id=<n>`` the counts of the days that became final with
+    micro-batch ``n``. A row that arrives for a final day still counts: its
+    (edge, day) is written again with the corrected totals, and the newest
+    ``batch_id`` holds.
+    """
+    stream = read_access_stream(spark, source_dir, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _edge_rows(batch).groupBy(*EDGE_KEY, _day_of(F.col("query_start_time")).alias("day"), "query_id").agg(
             F.count(F.lit(1)).alias("rows")
+        ).write.mode("overwrite").partitionBy("day").parquet(f"{table}/partials/batch_id={batch_id}")
+        batch.agg(F.max("query_start_time").alias("newest")).write.mode("overwrite").parquet(
+            f"{table}/newest/batch_id={batch_id}"
         )
+        open_day = _first_open_day(spark, table, batch_id + 1, lateness)
+        if open_day is None:
+            return
+        was_open = _first_open_day(spark, table, batch_id, lateness)
+        partials = read_written(spark, f"{table}/partials", DAILY_PARTIALS).where(
+            (F.col("batch_id") <= batch_id) & (F.col("day") < F.lit(open_day))
+        )
+        changed = partials
+        if was_open is not None:
+            late = partials.where((F.col("batch_id") == batch_id) & (F.col("day") < F.lit(was_open)))
+            corrected = partials.where(F.col("day") < F.lit(was_open)).join(
+                late.select(*EDGE_KEY, "day"), [*EDGE_KEY, "day"], "left_semi"
+            )
+            changed = partials.where(F.col("day") >= F.lit(was_open)).unionByName(corrected)
+        _daily_totals(changed).write.mode("overwrite").parquet(f"{table}/final/batch_id={batch_id}")
 
-    return _partials_stream(spark, source_dir, table, checkpoint, reduce_batch, max_files_per_trigger)
+    return run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def daily_edge_activity(spark: SparkSession, table: str, final_only: bool = False) -> DataFrame:
-    """Rows and distinct queries per (edge, day); with ``final_only``, only days no allowed-late row can still reach."""
-    partials = spark.read.parquet(table)
-    out = partials.groupBy(*EDGE_KEY, "day").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("query_id").alias("queries")
+def final_edge_activity(spark: SparkSession, table: str) -> DataFrame:
+    """Counts of the final days, with later corrections applied."""
+    return (
+        read_written(spark, f"{table}/final", DAILY_FINALS)
+        .groupBy(*EDGE_KEY, "day")
+        .agg(F.max_by(F.struct("rows", "queries"), "batch_id").alias("newest"))
+        .select(*EDGE_KEY, "day", "newest.*")
     )
-    if final_only:
-        out = out.where(F.col("day") < F.date_sub(F.to_date(F.lit(_newest_seen(partials))), 3))
-    return out
 
 
-def _newest_seen(partials: DataFrame):
-    return partials.agg(F.max("day")).first()[0]
+def daily_edge_activity(spark: SparkSession, table: str, lateness: timedelta = timedelta(days=3)) -> DataFrame:
+    """Rows and distinct queries per (edge, day): final days as written, open days as far as they are known."""
+    partials = read_written(spark, f"{table}/partials", DAILY_PARTIALS)
+    batches = (partials.agg(F.max("batch_id")).first()[0] or 0) + 1
+    open_day = _first_open_day(spark, table, batches, lateness)
+    if open_day is None:
+        return _daily_totals(partials)
+    return final_edge_activity(spark, table).unionByName(_daily_totals(partials.where(F.col("day") >= F.lit(open_day))))
 
 
 def stream_hourly_write_volume(
@@ -233,66 +300,27 @@ def new_lineage(spark: SparkSession, table: str, cutoff: datetime) -> DataFrame:
 
 # ---------------------------------------------------------------- late rows
 
+_JUDGED_COLUMNS = ["query_id", "query_start_time", "user_name", "source_object_name", "modified_object_name"]
 
-def stream_late_access_rows(
-    spark: SparkSession,
-    source_dir: str,
-    late_path: str,
-    high_water_path: str,
-    checkpoint: str,
-    allowed_seconds: int = 3600,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Record rows whose query time is more than ``allowed_seconds`` behind the newest time of earlier micro-batches.
-
-    The newest time seen is kept as one row per micro-batch in
-    ``high_water_path``; each batch reads the rows of the batches before it,
-    so a replayed batch sees exactly what it saw the first time.
-    """
-    stream = read_access_stream(spark, source_dir, max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        try:
-            prior = spark.read.parquet(high_water_path).where(F.col("batch_id") < batch_id)
-            newest = prior.agg(F.max("newest_seen")).first()[0]
-        except AnalysisException:
-            newest = None
-        batch_newest = batch.agg(F.max("query_start_time")).first()[0]
-        if newest is not None:
-            late = batch.where(
-                F.col("query_start_time") < F.lit(newest) - F.expr(f"INTERVAL {int(allowed_seconds)} SECONDS")
-            ).select(
-                "query_id",
-                "query_start_time",
-                "user_name",
-                "source_object_name",
-                "modified_object_name",
-                F.lit(newest).alias("newest_seen"),
-                (F.unix_seconds(F.lit(newest)) - F.unix_seconds("query_start_time")).alias("behind_seconds"),
-            )
-            late.write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-        marks = [m for m in (newest, batch_newest) if m is not None]
-        if marks:
-            spark.createDataFrame([(max(marks),)], "newest_seen timestamp").write.mode("overwrite").parquet(
-                f"{high_water_path}/batch_id={batch_id}"
-            )
-
-    writer = stream.writeStream.foreachBatch(process)
-    return run_available(writer, checkpoint)
 
+def stream_access_times(
+    spark: SparkSession, source_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Append to ``table`` what it takes to judge each access row's lateness."""
+    rows = read_access_stream(spark, source_dir, max_files_per_trigger).select(*_JUDGED_COLUMNS)
+    return run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
-LATE_ROWS = (
-    "query_id string, query_start_time timestamp, user_name string, source_object_name string, "
-    "modified_object_name string, newest_seen timestamp, behind_seconds bigint"
-)
 
+def late_access_report(
+    spark: SparkSession, table: str, arrivals: DataFrame, allowed_seconds: int = 3600
+) -> DataFrame:
+    """Every row streamed so far that arrived later than allowed.
 
-def late_rows(spark: SparkSession, late_path: str) -> DataFrame:
-    """Every late row recorded so far (none when no batch had one)."""
-    try:
-        return spark.read.parquet(late_path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], LATE_ROWS)
+    Rows are judged by their recorded arrival times, so the result does not
+    depend on the order or the micro-batches in which the stream was read.
+    """
+    schema = StructType([schemas.ACCESS_HISTORY[name] for name in _JUDGED_COLUMNS])
+    return late_access_rows(read_written(spark, table, schema), arrivals, allowed_seconds)
 
 
 # ---------------------------------------------------------------- continuous sync
@@ -309,41 +337,36 @@ def stream_sync_lineage(
     run_ts: datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Publish processes for new lineage as access history arrives.
-
-    Each micro-batch derives the observed edges of its rows (the first batch
-    also the declared edges), keeps the processes whose endpoints the catalog
-    holds, drops those already catalogued or published by earlier batches,
-    and writes the rest to ``published_path/batch_id=<n>``. Replaying a batch
-    rewrites the same folder, so no process is published twice.
+    """Append processes for new lineage to the catalog table as access history arrives.
+
+    Declared edges are published first, then each micro-batch's observed edges
+    not seen before. A process is planned when the catalog holds both endpoints
+    and lacks the process. Each plan is recorded in
+    ``published_path/batch_id=<n>`` before it is appended. A replayed
+    micro-batch makes the same plan again, because it leaves its own earlier
+    record out of what the catalog holds, and appends only what is missing. So
+    no process is written twice.
     """
-    stream = read_access_stream(spark, source_dir, max_files_per_trigger)
-    catalog = read_catalog(spark, catalog_path)
     run_ts = run_ts or datetime.now(timezone.utc)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        edges = batch.where(history_edge_filter(batch)).select(*observed_edge_columns())
-        if batch_id == 0:
-            edges = edges.unionByName(declared_rows(warehouse.dependencies, warehouse.stages))
-        known = catalog_keys(catalog, process_prefix(host))
-        try:
-            published = spark.read.parquet(published_path).where(F.col("batch_id") < batch_id)
-            known = known.unionByName(published.select("type_name", "qualified_name"))
-        except AnalysisException:
-            pass
-        fresh = linked_processes(edges.distinct(), catalog, host).join(
-            known.select(
-                F.col("type_name").alias("process_type"), F.col("qualified_name").alias("process_qualified_name")
-            ),
-            ["process_type", "process_qualified_name"],
-            "left_anti",
-        )
-        as_processes(fresh, run_ts).write.mode("overwrite").parquet(f"{published_path}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(publish)
-    return run_available(writer, checkpoint)
+    key = ["type_name", "qualified_name"]
+
+    def publish(edges: DataFrame, batch_id: int) -> None:
+        record = f"{published_path}/batch_id={batch_id}"
+        catalog = read_catalog(spark, catalog_path)
+        before = catalog.join(read_written(spark, record, schemas.PROCESSES).select(*key), key, "left_anti")
+        planned = materialize(new_linked_processes(edges, before, host))
+        if planned.isEmpty():
+            return
+        as_processes(planned, run_ts).write.mode("overwrite").parquet(record)
+        missing = as_catalog_entities(planned, run_ts).join(catalog.select(*key), key, "left_anti")
+        materialize(missing.select(*catalog.columns)).write.mode("append").parquet(catalog_path)
+
+    publish(declared_rows(warehouse.dependencies, warehouse.stages), -1)
+    stream = read_access_stream(spark, source_dir, max_files_per_trigger)
+    edges = stream.where(history_edge_filter(stream)).select(*observed_edge_columns()).dropDuplicates(EDGE_KEY)
+    return run_available(edges.writeStream.foreachBatch(publish), checkpoint)
 
 
 def published_processes(spark: SparkSession, published_path: str) -> DataFrame:
-    """Every process the continuous sync has published."""
-    return spark.read.parquet(published_path).select(*schemas.PROCESSES.fieldNames())
+    """Every process the continuous sync has appended to the catalog."""
+    return read_written(spark, published_path, schemas.PROCESSES)

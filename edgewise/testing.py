@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-TABLES = ("object_dependencies", "stages", "access_history", "catalog_entities")
+TABLES = ("object_dependencies", "stages", "access_history", "access_arrivals", "catalog_entities")
 
 
 def _norm(v):

@@ -1,5 +1,8 @@
 from collections import deque
 
+import pytest
+
+from edgewise import session
 from edgewise.operators import graph as G
 from edgewise.schemas import EDGE_COLUMNS
 
@@ -22,6 +25,13 @@ LINKS = [("a", "b"), ("b", "v"), ("v", "c"), ("c", "d"), ("d", "v"), ("d", "e"),
          ("n", "a"), ("x", "y"), ("g", "v")]
 
 
+@pytest.fixture(params=["broadcast", "shuffle"], autouse=True)
+def joins(request, monkeypatch):
+    """Run every test with small sides broadcast, and as if they were too large for it."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(session, "BROADCAST_BYTE_LIMIT", -1)
+
+
 def edges(spark):
     rows = [OBJ[s] + ("TABLE",) + OBJ[t] + ("VIEW", None, "BY_NAME") for s, t in LINKS]
     rows.append(OBJ["a"] + ("VIEW",) + OBJ["b"] + ("TABLE", "NULL", "BY_NAME"))
@@ -83,6 +93,25 @@ def test_components_cycles_levels_reach_and_hubs(spark):
     assert (KEY[tuple(hubs[0][1:4])], hubs[0]["neighbours"]) == ("v", 4)
 
 
+def test_rebuild_order_puts_loops_in_one_wave(spark):
+    order = {KEY[r[0:3]]: tuple(r[3:]) for r in G.rebuild_order(edges(spark)).collect()}
+    loop = dict.fromkeys("vcde", (3, 4))
+    assert order == {"n": (0, 1), "a": (1, 1), "b": (2, 1), "g": (0, 1), "f": (0, 1), "x": (0, 1), "y": (1, 1), **loop}
+
+
+def test_storage_provenance_follows_lineage_from_loaded_objects(spark):
+    def load(target, url):
+        return ("D", "S", "STG", "STAGE") + OBJ[target] + ("TABLE", url, "BY_NAME")
+
+    loads = spark.createDataFrame(
+        [load("b", "az://one"), load("y", "az://two"), load("y", "az://two"), load("f", "az://two"), load("d", "az://one")],
+        edges(spark).schema,
+    )
+    got = {(r[0], KEY[r[1:4]]): r[4] for r in G.storage_provenance(edges(spark).union(loads)).collect()}
+    one = {"b": 1, "v": 2, "c": 3, "d": 1, "e": 2}
+    assert got == {**{("az://one", k): n for k, n in one.items()}, ("az://two", "y"): 1, ("az://two", "f"): 1}
+
+
 def test_cycles_match_mutual_reachability_on_random_graphs(spark):
     import random
 

@@ -35,3 +35,29 @@ def test_outdated_objects(spark):
     ]
     got = H.outdated_objects(history_df(spark, rows + rows)).collect()
     assert [tuple(r) for r in got] == [("PRD_B", "S", "OLD", day(2), 2, day(4))]
+
+
+def test_late_rows_are_judged_by_arrival_not_by_order(spark):
+    at = lambda d, h, m=0: dt.datetime(2026, 10, d, h, m, tzinfo=dt.timezone.utc)
+    rows = [
+        access("A.S.X", "A.S.Y", "old", ts=at(1, 9)), access("A.S.X", "A.S.Y", "new", ts=at(1, 12)),
+        access("A.S.X", "A.S.Y", "same time", ts=at(1, 8)), access("A.S.X", "A.S.Y", "just in time", ts=at(1, 11)),
+        access("A.S.X", "A.S.Y", "next day", ts=at(1, 10, 30)), access("A.S.X", "A.S.Y", "never arrives", ts=at(1, 1)),
+    ]
+    arrivals = spark.createDataFrame(
+        [("old", at(1, 13)), ("new", at(1, 12, 5)), ("same time", at(1, 12, 5)), ("just in time", at(1, 14)),
+         ("next day", at(2, 3)), ("next day", at(3, 3)), ("old", at(1, 15))], "query_id string, arrived_at timestamp")
+    got = H.late_access_rows(history_df(spark, rows + rows[:1]), arrivals).collect()
+    assert sorted((r.query_id, r.behind_seconds) for r in got) == [("next day", 5400.0), ("old", 10800.0), ("old", 10800.0)]
+
+
+def test_flattening_raw_logs(spark):
+    obj = "array<struct<id bigint, name string, domain string>>"
+    schema = f"query_id string, query_start_time timestamp, user_name string, objects_read {obj}, objects_written {obj}"
+    t, a, b, w = dt.datetime(2026, 10, 1), (1, "A", "Table"), (2, None, "View"), (3, "W", "Table")
+    logs = [("both", t, "u", [a, b], [w]), ("both", t, "u", [a], [w]), ("read", t, "u", [a, a], []),
+            ("write", t, "u", None, [w]), ("none", t, "u", [], None)]
+    flat = H.flatten_access_log(spark.createDataFrame(logs, schema)).collect()
+    nothing = (None, None, None)
+    assert sorted([(r[0], *r[3:]) for r in flat], key=repr) == sorted(
+        [("both", *a, *w), ("both", *b, *w), ("read", *a, *nothing), ("write", *nothing, *w)], key=repr)

@@ -12,9 +12,10 @@ from edgewise.operators import history as H
 from edgewise.operators import reconcile as R
 from edgewise.operators.validate import LineageValidationError
 from edgewise.plans import sync
-from edgewise.sources.tables import load_catalog, load_warehouse, read_catalog, table_path
+from edgewise.sources.tables import load_catalog, load_warehouse, read_catalog, read_metadata, table_path
 from edgewise.streaming import history_stream as hs
 from edgewise.testing import spark_rows
+from helpers import access, history_df
 
 T = dt.datetime(2026, 12, 2, tzinfo=dt.timezone.utc)
 
@@ -104,9 +105,84 @@ def test_streams_converge_to_their_batch_forms(spark, root, scratch):
     assert spark_rows(hs.edge_activity(spark, f"{scratch}/act")) == spark_rows(H.edge_access_counts(w.history))
     hs.stream_hourly_write_volume(spark, feed, f"{scratch}/hr", f"{scratch}/c3", 1)
     assert spark_rows(hs.hourly_write_volume(spark, f"{scratch}/hr")) == spark_rows(H.hourly_write_volume(w.history))
-    hs.stream_sync_lineage(spark, feed, w, table_path(root, "catalog_entities"), f"{scratch}/pub", f"{scratch}/c4", run_ts=T, max_files_per_trigger=1)
+    catalog = _copy_catalog(spark, root, scratch)
+    for checkpoint in ("c4", "c4", "c5"):  # a run, a restart, and every micro-batch once more
+        hs.stream_sync_lineage(
+            spark, feed, w, catalog, f"{scratch}/pub", f"{scratch}/{checkpoint}", run_ts=T, max_files_per_trigger=1)
     planned = R.plan_processes(E.lineage_view(w.dependencies, w.stages, w.history), load_catalog(spark, root), run_ts=T)
     assert _keys(hs.published_processes(spark, f"{scratch}/pub")) == _keys(planned)
+    added = read_catalog(spark, catalog).where(F.col("created_by") == "service:lineage-sync").exceptAll(
+        load_catalog(spark, root))
+    assert _keys(added) == _keys(planned)
+    hs.stream_access_times(spark, feed, f"{scratch}/times", f"{scratch}/c6", 1)
+    arrivals = read_metadata(spark, "access_arrivals", table_path(root, "access_arrivals"))
+    late = hs.late_access_report(spark, f"{scratch}/times", arrivals)
+    assert spark_rows(late) == spark_rows(H.late_access_rows(w.history, arrivals)) and not late.isEmpty()
+
+
+def test_an_empty_feed_still_publishes_declared_lineage(spark, root, scratch):
+    w = load_warehouse(spark, root)
+    catalog = _copy_catalog(spark, root, scratch)
+    w.history.limit(0).write.parquet(f"{scratch}/feed")
+    hs.stream_sync_lineage(spark, f"{scratch}/feed", w, catalog, f"{scratch}/pub", f"{scratch}/c", run_ts=T)
+    planned = R.plan_processes(E.declared_edges(w.dependencies, w.stages), load_catalog(spark, root), run_ts=T)
+    assert _keys(hs.published_processes(spark, f"{scratch}/pub")) == _keys(planned)
+
+
+def test_days_are_finalised_and_corrected(spark, scratch):
+    at = lambda day: dt.datetime(2026, 10, day, 12, tzinfo=dt.timezone.utc)
+    batches = [[("q1", 1), ("q2", 2)], [("q3", 5), ("q4", 1)], [("q5", 7), ("q6", 1)]]
+    finals = []
+    for batch in batches:
+        rows = [access("PRD_A.S.X", "PRD_A.S.Y", q, ts=at(day)) for q, day in batch]
+        history_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        hs.stream_daily_edge_activity(spark, f"{scratch}/feed", f"{scratch}/daily", f"{scratch}/c")
+        finals.append({r.day.day: r.queries for r in hs.final_edge_activity(spark, f"{scratch}/daily").collect()})
+    # The 5th at noon closes the 1st; the 7th closes the 2nd and the 3rd, and a late row corrects the 1st.
+    assert finals == [{}, {1: 2}, {1: 3, 2: 1}]
+    assert {r.day.day: r.rows for r in hs.daily_edge_activity(spark, f"{scratch}/daily").collect()} == {1: 3, 2: 1, 5: 1, 7: 1}
+
+
+def test_sync_from_a_published_view(spark, root, scratch):
+    w = load_warehouse(spark, root)
+    view = E.lineage_view(w.dependencies, w.stages, w.history)
+    published = view.toDF(*[c.upper() for c in view.columns])
+    published.unionByName(published).write.parquet(f"{scratch}/view")
+    catalog = _copy_catalog(spark, root, scratch)
+    planned = R.plan_processes(view, load_catalog(spark, root), run_ts=T)
+    first = sync.sync_from_view(spark, f"{scratch}/view", catalog, run_ts=T)
+    assert spark_rows(first.appended) == spark_rows(planned)
+    assert sum(r.edges for r in first.report.collect()) == view.count()
+    assert sync.sync_from_view(spark, f"{scratch}/view", catalog, run_ts=T).appended.isEmpty()
+
+
+def test_every_fault_of_a_published_view_raises_one_error(spark, root, scratch):
+    catalog = _copy_catalog(spark, root, scratch)
+    before = read_catalog(spark, catalog).count()
+    spark.createDataFrame([("x",)], "REFERENCED_OBJECT_NAME string").write.parquet(f"{scratch}/incomplete")
+    os.makedirs(f"{scratch}/damaged")
+    with open(f"{scratch}/damaged/part-0.parquet", "wb") as file:
+        file.write(b"not a Parquet file")  # deliberately damaged, made up for this test
+    for view in ("missing", "incomplete", "damaged"):
+        with pytest.raises(sync.LineageSourceError) as error:
+            sync.sync_from_view(spark, f"{scratch}/{view}", catalog)
+        assert error.value.__cause__ is not None
+    assert read_catalog(spark, catalog).count() == before
+
+
+def test_mirrored_catalog_has_exactly_the_current_lineage(spark, root, scratch):
+    w = load_warehouse(spark, root)
+    old = load_catalog(spark, root)
+    edges = E.lineage_view(w.dependencies, w.stages, w.history)
+    source = table_path(root, "catalog_entities")
+    new = sync.mirror_catalog_lineage(spark, w, source, f"{scratch}/one", f"{scratch}/gone", run_ts=T)
+    stale = R.stale_catalog_processes(edges, old)
+    assert spark_rows(spark.read.parquet(f"{scratch}/gone")) == spark_rows(stale) and not stale.isEmpty()
+    kept = old.join(stale, "guid", "left_anti").select(*old.columns)
+    assert kept.exceptAll(new).isEmpty()
+    assert _keys(new.exceptAll(kept)) == _keys(R.plan_processes(edges, old))
+    again = sync.mirror_catalog_lineage(spark, w, f"{scratch}/one", f"{scratch}/two", f"{scratch}/none", run_ts=T)
+    assert spark_rows(again) == spark_rows(new)
 
 
 def test_streams_resume_from_their_checkpoint_when_files_arrive_later(spark, root, scratch):
