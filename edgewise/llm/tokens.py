@@ -13,6 +13,7 @@ import os
 import sys
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _KNOWN_LIMIT = 1_500_000
+_LEARN_AT_ONCE = 10_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -88,10 +90,16 @@ class TextEncoder:
     def _learn(self, keys: np.ndarray, stretches: list[str]) -> None:
         if len(self._keys) > _KNOWN_LIMIT:
             self._forget()
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
+        # The library's result for a stretch takes far more memory than its ids, so take few at a time.
+        counts, ids = [], [self._ids]
+        for i in range(0, len(stretches), _LEARN_AT_ONCE):
+            few = self._tokenizer.encode_batch_fast(stretches[i : i + _LEARN_AT_ONCE], add_special_tokens=False)
+            found = [e.ids for e in few]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+        count = np.concatenate(counts)
         first = len(self._ids) + np.cumsum(count) - count
-        self._ids = np.concatenate([self._ids, np.fromiter((i for f in found for i in f), np.uint32, int(count.sum()))])
+        self._ids = np.concatenate(ids)
         at = np.searchsorted(self._keys, keys)
         self._first, self._count = np.insert(self._first, at, first), np.insert(self._count, at, count)
         self._keys = np.insert(self._keys, at, keys)
