@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 
 from edgewise.llm import decontamination
 from rows import documents, prose
@@ -16,12 +17,10 @@ def plain_leaks(texts, items):
         for i, item in items:
             want = words(item)
             size = min(16, len(want))
-            if len(want) < 8:
-                continue
             for a in range(len(want) - size + 1):
                 for p in range(1 - size, len(have)):
                     same = sum(0 <= p + k < len(have) and have[p + k] == want[a + k] for k in range(size))
-                    if same >= 0.8 * size:
+                    if size and same >= (0.8 * size if size >= 8 else size):
                         found.add((d, i))
     return found
 
@@ -56,3 +55,19 @@ def test_without_broadcast_and_without_rows(spark, monkeypatch):
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, item).collect()] == [(0, 1)]
     assert decontamination.contaminated_documents(documents(spark, []), item).count() == 0
     assert decontamination.contaminated_documents(docs, item.limit(0)).count() == 0
+
+
+def test_short_items_with_any_allowed_words_replaced(spark):
+    items = [(n, prose(n, n)) for n in (8, 9, 10, 12, 15, 16, 3)]
+    want = {(n, p): replaced(text, p) for n, text in items for p in combinations(range(n), n // 5 if n >= 8 else 0)}
+    texts = [f"{prose(50, 3)} {text} {prose(51, 3)}" for text in want.values()]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(documents(spark, texts), benchmark).collect()}
+    assert got == {(i, n) for i, (n, _) in enumerate(want)}
+
+
+def test_scripts_without_spaces(spark):
+    item = "床前明月光，疑是地上霜。举头望明月，低头思故乡。"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, ["他说：" + item[:18] + "很好", "今天天气很好，我们去公园散步，然后回家吃饭。"])
+    assert [r.doc_id for r in decontamination.contaminated_documents(docs, benchmark).collect()] == [0]
