@@ -8,7 +8,8 @@ of all vectors, and the visited vectors are ranked by their exact products.
 
 Centroids, and the share that reaches the wanted recall, come from a bounded
 sample; every vector is indexed. Vectors with the same first centroid lie
-together, in parts of bounded size, and the queries visit the parts in blocks.
+together, in parts of bounded size, and the queries visit the parts in blocks:
+each part is searched once for every block, so neither side outgrows a task.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ RECALL = 0.97
 PART_ROWS = 16_384
 QUERY_STEP = 20
 QUERY_BLOCK = 4_096
+QUERY_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -183,15 +185,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, sample
     entries = rows.mapInArrow(place, "vec_id long, vector array<double>, first long, second long")
     entries = tables.store(entries, "vectors")
     queries = rows.where(is_query).mapInArrow(visit, "query_id long, point array<double>, first long, cells binary")
+    blocks = F.lit(max(1, -(-entries.where(is_query).count() // QUERY_ROWS)))
     # One row for each centroid of the first half.
     parts = F.broadcast(entries.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    dealt = entries.join(parts, "first").select(
-        "vec_id", "vector", "second", F.concat_ws("-", "first", part).alias("home")
+    block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = entries.join(parts, "first").withColumn("block", block).select(
+        "vec_id", "vector", "second", F.concat_ws("-", "first", part, "block").alias("home")
     )
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     asked = queries.join(parts, "first").withColumn("part", part).select(
-        "query_id", "point", "cells", F.concat_ws("-", "first", "part").alias("visited")
+        "query_id", "point", "cells", F.concat_ws("-", "first", "part", F.pmod(F.xxhash64("query_id"), blocks)).alias("visited")
     )
     found = (
         dealt.groupBy("home").cogroup(asked.groupBy("visited"))

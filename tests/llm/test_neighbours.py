@@ -40,3 +40,24 @@ def test_odd_vectors_take_no_part(spark):
            (25, [float("inf"), 1.0, 1.0], 0), (30, [1.0], 0), (35, [], 0), (None, [1.0, 1.0, 1.0], 0)]
     assert search(spark, good + odd) == {5: [(1, 6, 1.0), (2, 7, 0.5)]}
     assert search(spark, odd[:3]) == {} and search(spark, []) == {}
+
+
+def test_queries_come_in_blocks(spark, monkeypatch):
+    whole = neighbours._search
+
+    def watched(k):
+        search_part = whole(k)
+
+        def run(entries, queries):
+            if len(queries) > 100:
+                raise ValueError(f"{len(queries)} queries at once")
+            return search_part(entries, queries)
+
+        return run
+
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    in_one = search(spark, rows, every=1)
+    monkeypatch.setattr(neighbours, "_search", watched)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 50, raising=False)
+    assert search(spark, rows, every=1) == in_one and len(in_one) == 600
