@@ -1,7 +1,8 @@
 """Toxicity scores from class-conditional Kneser-Ney models of expressions.
 
-An expression is a word's first letters in lower case, so inflected forms count
-together. Two models give its probability in toxic and in ordinary text:
+Expressions are whole words in lower case and all short stretches of characters,
+which also find parts of compounds, inflected forms and words in scripts without
+spaces. Two models give its probability in toxic and in ordinary text:
 discounted counts of the class plus a share of backoff counts that both classes
 have in common, so expressions too rare to tell the classes apart are equally
 likely under both. A document's evidence is the toxic minus the ordinary
@@ -9,80 +10,102 @@ log-likelihood of its expressions, as far as it exceeds sampling noise, divided
 by the document's length. A logistic curve turns evidence into a score.
 
 Counts are documents that hold an expression, over all labelled rows that may be
-learned from. They are kept in a
-fixed number of hash buckets, which bounds the model that scoring tasks receive.
+learned from, in a table that grows with their vocabulary. The documents'
+expressions are joined with those that speak for toxic text; a bitmap of fixed
+size keeps most others out of the join beforehand and never one that counts.
 The curve is fitted to a bounded sample of rows that the counts leave out.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgewise.llm import tables
 from edgewise.llm.folds import fold
 from edgewise.llm.text import Hashes, pieces, utf8, words
 
-STEM_BYTES = 6
-BUCKET_BITS = 22
+STRETCH = 5
+WIDE_STRETCH = 2
+FLUSH_KEYS = 1 << 21
 NOISE = 2.0
 BACKOFF_COUNTS = 2.0
 CURVE_ROWS = 20_000
 HOLD_OUT_FOLDS = 5
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Evidence of the buckets that speak for toxic text, and the curve from evidence to score."""
+    """The table ``key, gain`` of what speaks for toxic text, its bitmap, and the curve from evidence to score."""
 
-    buckets: np.ndarray
-    evidence: np.ndarray
+    gains: DataFrame | None = None
+    bitmap: np.ndarray | None = None
     slope: float = 1.0
     centre: float = 0.0
 
-    def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(self.slope * (self.centre - _scaled(evidence)), -30, 30)))
-
 
 def _scaled(evidence: np.ndarray) -> np.ndarray:
     return np.log10(evidence + 1e-4)
 
 
 def expressions(column) -> tuple[np.ndarray, np.ndarray]:
-    """The hash bucket of every expression in a text column, and the row it stands in."""
-    data, offsets = utf8(column)
+    """The hash of every expression in a text column, and the row it stands in.
+
+    Stretches have five characters, or two where the script has very many or marks no words.
+    """
+    data, offsets = utf8(pc.utf8_lower(column))
+    hashes = Hashes(data)
     start, end, row = words(data, offsets)
-    keys = Hashes(_LOWER[data]).of(start, np.minimum(end, start + STEM_BYTES))
-    return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), row
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    own = np.searchsorted(offsets, first, side="right") - 1
+    size = np.where(data[first] >= 0xE0, WIDE_STRETCH, STRETCH)
+    last = np.arange(len(first)) + size - 1
+    at = np.flatnonzero(last < len(first))
+    at = at[own[at] == own[last[at]]]
+    stretches = hashes.of(first[at], np.append(first, len(data))[last[at] + 1]) ^ np.uint64(1)
+    return np.concatenate([hashes.of(start, end), stretches]), np.concatenate([row, own[at]])
+
+
+def _once(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's different keys, sorted by key, and how often the row has them."""
+    order = np.lexsort((row, keys))
+    keys, row = keys[order], row[order]
+    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]))
+    return keys[new], row[new], np.diff(np.append(new, len(keys)))
 
 
 def _count(batches):
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    held, size = [], 0
+
+    def flush():
+        keys, toxic = (np.concatenate(c) for c in zip(*held))
+        keys, own = np.unique(keys, return_inverse=True)
+        counts = [np.bincount(own[toxic == label], minlength=len(keys)) for label in (1, 0)]
+        for at in range(0, len(keys), 100_000):
+            part = slice(at, at + 100_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[part].view(np.int64)), *[pa.array(c[part]) for c in counts]], ["key", "toxic", "ordinary"]
+            )
+
     for batch in batches:
         for part in pieces(batch, "text"):
-            bucket, row = expressions(part.column("text"))
             # Once a document: an expression that one text repeats says little about others.
-            pairs = np.unique((row << BUCKET_BITS) | bucket)
-            bucket, row = pairs & ((1 << BUCKET_BITS) - 1), pairs >> BUCKET_BITS
-            toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[row]
-            np.add.at(counts, (toxic.astype(np.int64), bucket), 1)
-    some = np.flatnonzero(counts.any(axis=0))
-    for at in range(0, len(some), 100_000):
-        own = some[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(own), *[pa.array(counts[label, own], pa.int64()) for label in (1, 0)]], ["bucket", "toxic", "ordinary"]
-        )
+            keys, row, _ = _once(*expressions(part.column("text")))
+            held.append((keys, part.column("toxic").to_numpy(zero_copy_only=False)[row]))
+            size += len(keys)
+            if size >= FLUSH_KEYS:
+                yield from flush()
+                held, size = [], 0
+    if size:
+        yield from flush()
 
 
 def _discounts(counts: DataFrame, label: str) -> list[float]:
-    """Modified Kneser-Ney discounts for counts of one, two and more, from how many buckets have each count."""
+    """Modified Kneser-Ney discounts for counts of one, two and more, from how many expressions have each count."""
     n = {r[0]: r[1] for r in counts.where(F.col(label).between(1, 4)).groupBy(label).count().collect()}
     if not all(n.get(k) for k in (1, 2, 3, 4)):
         return [0.5, 1.0, 1.5]
@@ -92,15 +115,14 @@ def _discounts(counts: DataFrame, label: str) -> list[float]:
 
 def learn_evidence(labelled: DataFrame) -> ToxicityModel:
     """Count the expressions of ``text`` by ``toxic`` (0 or 1) and compare the two class models."""
-    counts = (
-        labelled.select("text", "toxic").mapInArrow(_count, "bucket long, toxic long, ordinary long")
-        .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counts = tables.store(
+        labelled.select("text", "toxic").mapInArrow(_count, "key long, toxic long, ordinary long")
+        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        "expressions",
     )
-    counts = counts.persist()
     totals = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not totals[0] or not totals[1]:
-        counts.unpersist()
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
+        return ToxicityModel()
     shared = BACKOFF_COUNTS / (totals[0] + totals[1])
 
     def likelihood(label: str, total: int):
@@ -110,36 +132,46 @@ def learn_evidence(labelled: DataFrame) -> ToxicityModel:
         return (n - discount) / float(total) + shared
 
     gain = F.log(likelihood("toxic", totals[0])) - F.log(likelihood("ordinary", totals[1])) - NOISE
-    # No more rows than there are buckets.
-    rows = counts.select("bucket", gain.alias("gain")).where("gain > 0").orderBy("bucket").toPandas()
-    counts.unpersist()
-    return ToxicityModel(rows["bucket"].to_numpy(np.int64), rows["gain"].to_numpy(np.float64))
-
-
-def _evidence(model: ToxicityModel, column) -> np.ndarray:
-    bucket, row = expressions(column)
-    size = np.bincount(row, minlength=len(column))
-    if not len(model.buckets):
-        return np.zeros(len(column))
-    at = np.minimum(np.searchsorted(model.buckets, bucket), len(model.buckets) - 1)
-    gain = np.where(model.buckets[at] == bucket, model.evidence[at], 0.0)
-    return np.bincount(row, weights=gain, minlength=len(column)) / np.maximum(size, 1)
+    gains = tables.store(counts.select("key", gain.alias("gain")).where("gain > 0"), "gains")
+    # The first 27 bits of a key name its bit, so there are at most 2**21 rows.
+    bits = gains.groupBy(F.expr("shiftrightunsigned(key, 43)").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int)))").alias("bits")
+    ).toPandas()
+    bitmap = np.zeros(1 << 21, np.uint64)
+    bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return ToxicityModel(gains, bitmap)
 
 
 def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``evidence`` and ``score`` added; needs a column ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                found = _evidence(shared.value, part.column("text"))
-                columns = [*part.columns, pa.array(found), pa.array(shared.value.score(found))]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "evidence", "score"])
-
     kept = docs.drop("evidence", "score")
-    added = [T.StructField(name, T.DoubleType()) for name in ("evidence", "score")]
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *added]))
+    if model.gains is None:
+        found = kept.withColumn("evidence", F.lit(0.0))
+    else:
+        shared = docs.sparkSession.sparkContext.broadcast(model.bitmap)
+
+        def run(batches):
+            for batch in batches:
+                for part in pieces(batch, "text"):
+                    keys, row = expressions(part.column("text"))
+                    size = np.bincount(row, minlength=len(part))
+                    use = (shared.value[keys >> np.uint64(43)] >> (keys >> np.uint64(37) & np.uint64(63)) & np.uint64(1)) > 0
+                    keys, row, n = _once(keys[use], row[use])
+                    ids = part.column("text_id").to_numpy()[row]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n / size[row])], ["text_id", "key", "share"]
+                    )
+
+        text_id = F.xxhash64("text")
+        held = docs.select(text_id.alias("text_id"), "text").mapInArrow(run, "text_id long, key long, share double")
+        # Documents with the same text have the same evidence.
+        held = held.groupBy("text_id", "key").agg(F.max("share").alias("share"))
+        sums = held.join(model.gains, "key").groupBy("text_id").agg(F.sum(F.col("share") * F.col("gain")).alias("evidence"))
+        found = kept.join(sums, text_id == F.col("text_id"), "left").select(
+            *[kept[c] for c in kept.columns], F.coalesce("evidence", F.lit(0.0)).alias("evidence")
+        )
+    power = model.slope * (model.centre - F.log10(F.col("evidence") + 1e-4))
+    return found.withColumn("score", 1 / (1 + F.exp(F.least(F.greatest(power, F.lit(-30.0)), F.lit(30.0)))))
 
 
 def fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -157,7 +189,7 @@ def fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) ->
         if np.abs(step).max() < 1e-6:
             break
     steep = max(w[0], 1e-3)
-    return ToxicityModel(model.buckets, model.evidence, float(steep), float(-w[1] / steep))
+    return replace(model, slope=float(steep), centre=float(-w[1] / steep))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn, curve_rows: int = CURVE_ROWS) -> ToxicityModel:

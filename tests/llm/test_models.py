@@ -26,6 +26,21 @@ def test_toxicity_of_held_out_rows(spark):
     assert [got[i].predicted for i in (300, 301, 302, 303, 304)] == [0, 0, 0, 1, 0]
 
 
+def test_toxicity_inside_words_and_without_spaces(spark):
+    """Made-up insults in the middle of compounds and of clauses without spaces."""
+    signs = "".join(chr(0x4E00 + 7 * i) for i in range(900))
+    texts = []
+    for i in range(400):
+        if i % 2:
+            clause = prose(i, 12, signs).replace(" ", "")
+            texts.append(clause[:20] + "龘龖" * (i % 4 == 1) + clause[20:])
+        else:
+            texts.append(prose(i, 30) + f" {prose(i, 1)}xx{'grubling' * (i % 4 == 0)}{prose(i + 1, 1)}")
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(400)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(documents(spark, texts), labels).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 4 < 2) for r in got]) > 0.9
+
+
 def test_toxicity_without_labels_or_rows(spark):
     docs, labels = toxic_rows(spark)
     assert not toxicity.score_toxicity(docs, labels.limit(0)).where("predicted = 1").count()
