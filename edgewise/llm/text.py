@@ -81,12 +81,12 @@ class Hashes:
         return mix((self._sums[width:] - self._sums[:n]) * self._inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of each run of bytes between ASCII white space; no word crosses rows."""
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each run of bytes outside ``space``, ASCII white space by default; no word crosses rows."""
     if not len(data):
         empty = np.zeros(0, np.int64)
         return empty, empty, empty
-    inner = ~_SPACE[data]
+    inner = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins = inner & (edge[:-1] | ~np.concatenate([[False], inner[:-1]]))
