@@ -69,11 +69,14 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def materialize(df):
-    """Cut the plan's lineage by writing it to the checkpoint folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the plan's lineage by writing it to the shared folder and reading it from there.
 
     Later actions read the written copy, so they see the same rows even when
-    the inputs change or an executor is lost.
+    the inputs change or an executor is lost. Spark sizes the copy by its
+    files. A checkpoint would keep the estimate of the plan behind it, which
+    each join multiplies, so that planning slows down from round to round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
