@@ -20,7 +20,7 @@ from edgewise.llm import tables
 
 SHARE = 1.5
 MOST_PASSES = 2
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 4_096
 #: Weight in the first, second and last third of training; the means are 5, 2 and 1.
 SCHEDULES = ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
 
