@@ -22,7 +22,9 @@ from edgewise.operators import history as H
 from edgewise.operators import naming as NM
 from edgewise.operators import reconcile as R
 from edgewise.operators import stages as ST
+from edgewise.operators import structure
 from edgewise.operators import summary as S
+from edgewise.operators import usage
 from edgewise.operators.validate import check_edges, tag_host
 from edgewise.plans import outputs, payloads, purge, sync
 from edgewise.session import fresh_dir, materialize
@@ -253,6 +255,19 @@ def edges_by_user(spark: SparkSession, root: str) -> DataFrame:
     return H.edges_by_user(load_warehouse(spark, root).history)
 
 
+def data_spread(spark: SparkSession, root: str) -> DataFrame:
+    """When data of the focus objects could first have reached each object."""
+    return usage.data_spread(load_warehouse(spark, root).history)
+
+
+def unread_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    return usage.unread_refreshes(load_warehouse(spark, root).history)
+
+
+def objects_read_together(spark: SparkSession, root: str) -> DataFrame:
+    return usage.objects_read_together(load_warehouse(spark, root).history)
+
+
 def approx_fanout(spark: SparkSession, root: str) -> DataFrame:
     return H.approx_fanout(load_warehouse(spark, root).history)
 
@@ -297,6 +312,12 @@ def stage_ingestion_map(spark: SparkSession, root: str) -> DataFrame:
     return ST.stage_ingestion_map(w.dependencies, w.stages)
 
 
+def storage_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """The storage URLs that each object was really loaded from, and when."""
+    w = load_warehouse(spark, root)
+    return usage.storage_load_history(w.stages, w.history)
+
+
 # ---------------------------------------------------------------- summaries and graph
 
 
@@ -357,6 +378,20 @@ def storage_provenance(spark: SparkSession, root: str) -> DataFrame:
     return G.storage_provenance(_rows(spark, root))
 
 
+def choke_points(spark: SparkSession, root: str) -> DataFrame:
+    """Objects that all data of other objects must pass through."""
+    return structure.choke_points(_rows(spark, root))
+
+
+def lineage_outline(spark: SparkSession, root: str) -> DataFrame:
+    """The lineage without the links that longer paths explain."""
+    return structure.lineage_outline(_rows(spark, root))
+
+
+def lineage_importance(spark: SparkSession, root: str) -> DataFrame:
+    return structure.lineage_importance(_rows(spark, root))
+
+
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     """Writes the closure as a table under the checkpoint folder and returns it."""
     return outputs.write_closure(_rows(spark, root), fresh_dir(spark, "lineage-closure"))

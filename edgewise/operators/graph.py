@@ -37,45 +37,55 @@ class LineageGraph:
 
 
 def lineage_graph(edges: DataFrame) -> LineageGraph:
-    """Build the object graph of a set of lineage edges.
+    """Build the object graph of a set of lineage edges."""
+    objects = number_objects(edge_ends(edges))
+    links = number_links(objects, edges).where(F.col("src") != F.col("dst")).distinct()
+    return LineageGraph(objects, materialize(links))
+
+
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """``database, schema, name`` of every object at either end of an edge, repeats kept."""
+    return edges.select(*[F.col(c).alias(a) for c, a in zip(_SRC, _OBJ)]).unionByName(
+        edges.select(*[F.col(c).alias(a) for c, a in zip(_DST, _OBJ)])
+    )
+
+
+def number_objects(objects: DataFrame) -> DataFrame:
+    """The distinct rows of ``objects`` with an ``id`` each.
 
     Ids come from a range-partitioned sort, so they increase with the
     (database, schema, name) order across partitions without a single-task
-    ranking; the table is checkpointed because the ids must not change.
+    ranking; the table is written out because the ids must not change.
     """
-    ends = (
-        edges.select(*[F.col(c).alias(a) for c, a in zip(_SRC, _OBJ)])
-        .unionByName(edges.select(*[F.col(c).alias(a) for c, a in zip(_DST, _OBJ)]))
-        .distinct()
-    )
-    objects = materialize(
-        ends.orderBy(*[F.col(c).asc_nulls_first() for c in _OBJ]).withColumn("id", F.monotonically_increasing_id())
-    )
-    pairs = edges.select(*[F.col(c) for c in _SRC + _DST]).distinct()
+    in_order = objects.distinct().orderBy(*[F.col(c).asc_nulls_first() for c in _OBJ])
+    return materialize(in_order.withColumn("id", F.monotonically_increasing_id()))
+
+
+def number_links(objects: DataFrame, edges: DataFrame, *more: str) -> DataFrame:
+    """``src, dst`` and the columns ``more`` of each distinct edge, its two objects given by id."""
+    pairs = edges.select(*[F.col(c) for c in _SRC + _DST], *more).distinct()
 
     def ids(alias: str) -> DataFrame:
         return objects.select(F.col("id").alias(alias), *[F.col(c).alias(f"{alias}_{c}") for c in _OBJ])
 
-    # The object table is checkpointed and reports no size, so measure it: a
-    # small one is broadcast to both joins and the edge pairs stay in place.
+    # A small object table is broadcast to both joins and the edge pairs stay in place.
     small = fits_broadcast(objects)
     s = F.broadcast(ids("src")) if small else ids("src")
     d = F.broadcast(ids("dst")) if small else ids("dst")
     linked = pairs.join(
         s, [pairs[c].eqNullSafe(s[f"src_{o}"]) for c, o in zip(_SRC, _OBJ)], "inner"
     ).join(d, [pairs[c].eqNullSafe(d[f"dst_{o}"]) for c, o in zip(_DST, _OBJ)], "inner")
-    links = materialize(linked.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    return LineageGraph(objects, links)
+    return linked.select("src", "dst", *more)
 
 
-def _names(objects: DataFrame, id_col: str, prefix: str) -> DataFrame:
+def object_names(objects: DataFrame, id_col: str, prefix: str) -> DataFrame:
     return objects.select(
         F.col("id").alias(id_col), *[F.col(c).alias(f"{prefix}{c}") for c in _OBJ]
     )
 
 
 def _name_lookup(objects: DataFrame):
-    """``_names`` over ``objects``, broadcast when the object table is measured to be small.
+    """``object_names`` over ``objects``, broadcast when the object table is measured to be small.
 
     Pair results (closure, impact) are far larger than the object table, so
     a broadcast lookup spares shuffling every pair once per named end.
@@ -83,7 +93,7 @@ def _name_lookup(objects: DataFrame):
     small = fits_broadcast(objects)
 
     def lookup(id_col: str, prefix: str) -> DataFrame:
-        named = _names(objects, id_col, prefix)
+        named = object_names(objects, id_col, prefix)
         return F.broadcast(named) if small else named
 
     return lookup
@@ -177,7 +187,7 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     )
 
 
-def _condense(g: LineageGraph) -> tuple[DataFrame, DataFrame]:
+def condense(g: LineageGraph) -> tuple[DataFrame, DataFrame]:
     """``(id, comp)``, each object's strongly connected group, and the links between groups: a graph without loops."""
     members = strongly_connected(g.links)
     comp = materialize(
@@ -203,7 +213,7 @@ def downstream_reach_counts(edges: DataFrame) -> DataFrame:
     small one.
     """
     g = lineage_graph(edges)
-    comp, condensed = _condense(g)
+    comp, condensed = condense(g)
     sizes = comp.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
     below = (
         reach(condensed)
@@ -232,7 +242,7 @@ def lineage_components(edges: DataFrame) -> DataFrame:
     g = lineage_graph(edges)
     labels = component_labels(g)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label").join(g.objects, "id").join(_names(g.objects, "label", "component_"), "label")
+    out = labels.join(sizes, "label").join(g.objects, "id").join(object_names(g.objects, "label", "component_"), "label")
     return out.select(*_OBJ, *[f"component_{c}" for c in _OBJ], F.col("component_size").cast("bigint"))
 
 
@@ -339,7 +349,7 @@ def lineage_cycles(edges: DataFrame) -> DataFrame:
     g = lineage_graph(edges)
     members = strongly_connected(g.links)
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
-    out = members.join(sizes, "label").join(g.objects, "id").join(_names(g.objects, "label", "group_"), "label")
+    out = members.join(sizes, "label").join(g.objects, "id").join(object_names(g.objects, "label", "group_"), "label")
     return out.select(*_OBJ, *[f"group_{c}" for c in _OBJ], F.col("group_size").cast("bigint"))
 
 
@@ -373,7 +383,7 @@ def rebuild_order(edges: DataFrame) -> DataFrame:
     the longest chain of groups has members, each over fewer links.
     """
     g = lineage_graph(edges)
-    comp, links = _condense(g)
+    comp, links = condense(g)
     waiting = comp.select("comp").distinct()
     waves: list[DataFrame] = []
     while not links.isEmpty():

@@ -677,6 +677,35 @@ walk AS (
 SELECT stage_url, o.d AS database, o.s AS schema, o.n AS name, min(hops) AS hops FROM walk GROUP BY stage_url, o
 """
 
+STORAGE_LOAD_HISTORY_SQL = """
+SELECT split_part(h.modified_object_name, '.', 1) AS database, split_part(h.modified_object_name, '.', 2) AS schema,
+       split_part(h.modified_object_name, '.', 3) AS name, s.stage_url, count(DISTINCT h.query_id) AS loads,
+       min(h.query_start_time) AS first_load, max(h.query_start_time) AS last_load
+FROM access_history h JOIN stages s ON s.stage_id = h.source_object_id
+WHERE s.stage_url IS NOT NULL AND h.modified_object_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stages t WHERE t.stage_id = h.modified_object_id)
+GROUP BY ALL
+"""
+
+UNREAD_REFRESHES_SQL = """
+WITH refreshes AS (
+  SELECT object_id, written_at, lead(written_at) OVER (PARTITION BY object_id ORDER BY written_at) AS next_at
+  FROM (SELECT DISTINCT modified_object_id AS object_id, query_start_time AS written_at FROM access_history
+        WHERE modified_object_id IS NOT NULL)
+), used AS (
+  SELECT DISTINCT r.object_id, r.written_at FROM refreshes r JOIN access_history h
+    ON h.source_object_id = r.object_id AND h.modified_object_id IS DISTINCT FROM h.source_object_id
+   AND h.query_start_time > r.written_at AND h.query_start_time <= r.next_at
+)
+SELECT r.object_id, any_value(n.name) AS name, count(*) AS refreshes,
+       count(*) FILTER (r.next_at IS NOT NULL AND u.written_at IS NULL) AS unread
+FROM refreshes r LEFT JOIN used u USING (object_id, written_at)
+LEFT JOIN (SELECT modified_object_id AS object_id, max(modified_object_name) AS name FROM access_history GROUP BY 1) n
+  USING (object_id)
+GROUP BY r.object_id
+"""
+
+
 # Query name -> reference SQL, for the queries SQL states exactly.
 REFERENCE_SQL = {
     "endpoint_matches": ENDPOINT_MATCHES_SQL,
@@ -720,6 +749,8 @@ REFERENCE_SQL = {
     "new_lineage_alerts": NEW_LINEAGE_ALERTS_SQL,
     "hourly_write_volume": HOURLY_WRITE_VOLUME_SQL,
     "stage_ingestion_map": STAGE_INGESTION_MAP_SQL,
+    "storage_load_history": STORAGE_LOAD_HISTORY_SQL,
+    "unread_refreshes": UNREAD_REFRESHES_SQL,
     "stage_url_conflicts": STAGE_URL_CONFLICTS_SQL,
     "dropped_stage_edges": DROPPED_STAGE_EDGES_SQL,
     "unresolved_stage_references": UNRESOLVED_STAGE_REFERENCES_SQL,
