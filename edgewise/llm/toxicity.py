@@ -3,53 +3,62 @@
 Expressions are whole words in lower case and all short stretches of characters,
 which also find parts of compounds, inflected forms and words in scripts without
 spaces. Two models give its probability in toxic and in ordinary text:
-discounted counts of the class plus a share of backoff counts that both classes
-have in common, so expressions too rare to tell the classes apart are equally
-likely under both. A document's evidence is the toxic minus the ordinary
-log-likelihood of its expressions, as far as it exceeds sampling noise, divided
-by the document's length. A logistic curve turns evidence into a score.
+discounted counts of the class, and a share of backoff counts that both classes
+have in common, so expressions too rare to tell the classes apart are nearly as
+likely under both. An expression speaks for one class as far as the difference
+of the two log-likelihoods exceeds its sampling error. A document's evidence is
+the sum over its expressions, for or against, divided by their number. A
+logistic curve turns evidence into a score.
 
 Counts are documents that hold an expression, over all labelled rows that may be
 learned from, in a table that grows with their vocabulary. The documents'
-expressions are joined with those that speak for toxic text; a bitmap of fixed
-size keeps most others out of the join beforehand and never one that counts.
-The curve is fitted to a bounded sample of rows that the counts leave out.
+expressions are joined with those that speak for a class; a bitmap of fixed size
+keeps most others out of the join beforehand and never one that counts. The
+curve is fitted to a bounded sample of the same labelled rows, each judged by
+the counts without its own.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import tables
+from edgewise.llm.bitmaps import bitmap_of, may_hold
 from edgewise.llm.folds import fold
 from edgewise.llm.text import Hashes, pieces, utf8, words
 
 STRETCH = 5
 WIDE_STRETCH = 2
 FLUSH_KEYS = 1 << 21
-NOISE = 2.0
-BACKOFF_COUNTS = 2.0
+ERRORS = 2.5
+FAINT = 1e-4
 CURVE_ROWS = 20_000
 HOLD_OUT_FOLDS = 5
 
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The table ``key, gain`` of what speaks for toxic text, its bitmap, and the curve from evidence to score."""
+    """What speaks for or against toxic text, its bitmap, and the curve from evidence to score.
+
+    ``gains`` has ``key, gain`` and the gain with one toxic or one ordinary document less.
+    """
 
     gains: DataFrame | None = None
     bitmap: np.ndarray | None = None
     slope: float = 1.0
-    centre: float = 0.0
+    centre: float = 1.0
 
-
-def _scaled(evidence: np.ndarray) -> np.ndarray:
-    return np.log10(evidence + 1e-4)
+    def score(self, evidence: Column) -> Column:
+        evidence = F.coalesce(evidence, F.lit(0.0))
+        power = self.slope * (self.centre - F.signum(evidence) * F.log10(1 + F.abs(evidence) / FAINT))
+        return 1 / (1 + F.exp(F.least(F.greatest(power, F.lit(-30.0)), F.lit(30.0))))
 
 
 def expressions(column) -> tuple[np.ndarray, np.ndarray]:
@@ -104,13 +113,21 @@ def _count(batches):
         yield from flush()
 
 
-def _discounts(counts: DataFrame, label: str) -> list[float]:
-    """Modified Kneser-Ney discounts for counts of one, two and more, from how many expressions have each count."""
-    n = {r[0]: r[1] for r in counts.where(F.col(label).between(1, 4)).groupBy(label).count().collect()}
-    if not all(n.get(k) for k in (1, 2, 3, 4)):
-        return [0.5, 1.0, 1.5]
-    y = n[1] / (n[1] + 2 * n[2])
-    return [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3)]
+def _likelihood(label: str, totals: dict):
+    """The class's probability of an expression, given its documents in this class and in both."""
+    n = [totals[f"{label}_{k}"] for k in range(5)]
+    discounts = [0.5, 1.0, 1.5]
+    if all(n[1:]):
+        y = n[1] / (n[1] + 2 * n[2])
+        discounts = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3)]
+    one, two, more = discounts
+    backoff = (one * n[1] + two * n[2] + more * (n[0] - n[1] - n[2])) / totals[label]
+
+    def probability(own: Column, both: Column) -> Column:
+        discount = F.when(own <= 0, 0.0).when(own == 1, one).when(own == 2, two).otherwise(more)
+        return (own - discount) / float(totals[label]) + backoff * both / float(totals["toxic"] + totals["ordinary"])
+
+    return probability
 
 
 def learn_evidence(labelled: DataFrame) -> ToxicityModel:
@@ -120,66 +137,65 @@ def learn_evidence(labelled: DataFrame) -> ToxicityModel:
         .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "expressions",
     )
-    totals = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    if not totals[0] or not totals[1]:
+    held = []
+    for label in ("toxic", "ordinary"):
+        held += [F.sum(label).alias(label), F.count_if(F.col(label) > 0).alias(f"{label}_0")]
+        held += [F.count_if(F.col(label) == k).alias(f"{label}_{k}") for k in range(1, 5)]
+    totals = counts.agg(*held).first().asDict()
+    if not totals["toxic"] or not totals["ordinary"]:
         return ToxicityModel()
-    shared = BACKOFF_COUNTS / (totals[0] + totals[1])
-
-    def likelihood(label: str, total: int):
-        one, two, more = _discounts(counts, label)
-        n = F.col(label)
-        discount = F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
-        return (n - discount) / float(total) + shared
-
-    gain = F.log(likelihood("toxic", totals[0])) - F.log(likelihood("ordinary", totals[1])) - NOISE
-    gains = tables.store(counts.select("key", gain.alias("gain")).where("gain > 0"), "gains")
-    # The first 27 bits of a key name its bit, so there are at most 2**21 rows.
-    bits = gains.groupBy(F.expr("shiftrightunsigned(key, 43)").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int)))").alias("bits")
-    ).toPandas()
-    bitmap = np.zeros(1 << 21, np.uint64)
-    bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return ToxicityModel(gains, bitmap)
-
-
-def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``evidence`` and ``score`` added; needs a column ``text``."""
-    kept = docs.drop("evidence", "score")
+    # The standard error of the difference for an expression that is equally likely in both classes and occurs once.
+    spread = math.sqrt((totals["toxic"] + totals["ordinary"]) * (1 / totals["toxic"] + 1 / totals["ordinary"]))
+    likelihoods = [_likelihood(label, totals) for label in ("toxic", "ordinary")]
+
+    def gain(less_toxic: int = 0, less_ordinary: int = 0) -> Column:
+        own = F.greatest(F.col("toxic") - less_toxic, F.lit(0)), F.greatest(F.col("ordinary") - less_ordinary, F.lit(0))
+        both = own[0] + own[1]
+        difference = F.log(likelihoods[0](own[0], both)) - F.log(likelihoods[1](own[1], both))
+        error = F.lit(ERRORS * spread) / F.sqrt(both)
+        return F.when(both > 0, F.signum(difference) * F.greatest(F.abs(difference) - error, F.lit(0.0))).otherwise(0.0)
+
+    gains = counts.select("key", gain().alias("gain"), gain(1, 0).alias("gain_toxic"), gain(0, 1).alias("gain_ordinary"))
+    gains = tables.store(gains.where("gain <> 0 or gain_toxic <> 0 or gain_ordinary <> 0"), "gains")
+    return ToxicityModel(gains, bitmap_of(gains, "key"))
+
+
+def text_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``text_id, evidence`` for every different ``text`` that holds any evidence; ``text_id`` is its ``xxhash64``.
+
+    ``evidence_toxic`` and ``evidence_ordinary`` are what it would be had a
+    toxic or an ordinary document with this text not been counted.
+    """
     if model.gains is None:
-        found = kept.withColumn("evidence", F.lit(0.0))
-    else:
-        shared = docs.sparkSession.sparkContext.broadcast(model.bitmap)
-
-        def run(batches):
-            for batch in batches:
-                for part in pieces(batch, "text"):
-                    keys, row = expressions(part.column("text"))
-                    size = np.bincount(row, minlength=len(part))
-                    use = (shared.value[keys >> np.uint64(43)] >> (keys >> np.uint64(37) & np.uint64(63)) & np.uint64(1)) > 0
-                    keys, row, n = _once(keys[use], row[use])
-                    ids = part.column("text_id").to_numpy()[row]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n / size[row])], ["text_id", "key", "share"]
-                    )
-
-        text_id = F.xxhash64("text")
-        held = docs.select(text_id.alias("text_id"), "text").mapInArrow(run, "text_id long, key long, share double")
-        # Documents with the same text have the same evidence.
-        held = held.groupBy("text_id", "key").agg(F.max("share").alias("share"))
-        sums = held.join(model.gains, "key").groupBy("text_id").agg(F.sum(F.col("share") * F.col("gain")).alias("evidence"))
-        found = kept.join(sums, text_id == F.col("text_id"), "left").select(
-            *[kept[c] for c in kept.columns], F.coalesce("evidence", F.lit(0.0)).alias("evidence")
-        )
-    power = model.slope * (model.centre - F.log10(F.col("evidence") + 1e-4))
-    return found.withColumn("score", 1 / (1 + F.exp(F.least(F.greatest(power, F.lit(-30.0)), F.lit(30.0)))))
+        empty = "text_id long, evidence double, evidence_toxic double, evidence_ordinary double"
+        return docs.sparkSession.createDataFrame([], empty)
+    shared = docs.sparkSession.sparkContext.broadcast(model.bitmap)
+
+    def run(batches):
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                keys, row = expressions(part.column("text"))
+                size = np.bincount(row, minlength=len(part))
+                use = may_hold(shared.value, keys)
+                keys, row, n = _once(keys[use], row[use])
+                ids = part.column("text_id").to_numpy()[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n / size[row])], ["text_id", "key", "share"]
+                )
+
+    held = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(run, "text_id long, key long, share double")
+    # Documents with the same text have the same evidence.
+    held = held.groupBy("text_id", "key").agg(F.max("share").alias("share")).join(model.gains, "key")
+    return held.groupBy("text_id").agg(*[
+        F.sum(F.col("share") * F.col(f"gain{less}")).alias(f"evidence{less}") for less in ("", "_toxic", "_ordinary")
+    ])
 
 
 def fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """The logistic curve that fits the labels best, held in place by one made-up row at either end."""
-    x = np.concatenate([_scaled(evidence), _scaled(np.array([0.0, 1.0]))])
+    x = np.concatenate([np.sign(evidence) * np.log10(1 + np.abs(evidence) / FAINT), [0, 4]])
     y = np.concatenate([toxic, [0, 1]]).astype(float)
-    w = np.zeros(2)
-    features = np.stack([x, np.ones_like(x)], axis=1)
+    features, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         slope = features.T @ (p - y) + 0.01 * w
@@ -195,17 +211,19 @@ def fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) ->
 def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn, curve_rows: int = CURVE_ROWS) -> ToxicityModel:
     """Learn from the rows of ``labels`` that the condition ``may_learn`` on ``doc_id`` holds for.
 
-    A quarter of them, ``curve_rows`` at most, fit the curve; all others give
-    the counts. Rows with a NULL id or label teach nothing.
+    All of them give the counts; ``curve_rows`` at most fit the curve. Rows
+    with a NULL id or label teach nothing.
     """
     known = labels.where(may_learn).where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    known = known.withColumn("draw", F.xxhash64("doc_id", F.lit("curve")))
-    for_curve = F.pmod("draw", F.lit(4)) == 0
     texts = docs.select("doc_id", "text")
-    model = learn_evidence(texts.join(known.where(~for_curve), "doc_id"))
-    sample = known.where(for_curve).orderBy("draw", "doc_id").limit(curve_rows).select("doc_id", "toxic")
+    # Labels may be as many as documents, so they are never broadcast.
+    model = learn_evidence(texts.join(known.hint("merge"), "doc_id"))
+    sample = known.orderBy(F.xxhash64("doc_id", F.lit("curve")), "doc_id").limit(curve_rows)
     # The sample has a fixed size, so the documents stay where they are.
-    rows = with_score(texts.join(F.broadcast(sample), "doc_id"), model).select("evidence", "toxic").toPandas()
+    judged = tables.store(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "curve")
+    own = F.when(F.col("toxic") == 1, F.col("evidence_toxic")).otherwise(F.col("evidence_ordinary"))
+    rows = judged.select("toxic", F.xxhash64("text").alias("text_id")).join(text_evidence(judged, model), "text_id", "left")
+    rows = rows.select(F.coalesce(own, F.lit(0.0)).alias("evidence"), "toxic").toPandas()
     return fit_curve(model, rows["evidence"].to_numpy(np.float64), rows["toxic"].to_numpy(np.float64))
 
 
@@ -215,13 +233,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = HOLD_OUT_FOL
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic``; other columns stay out of it. Returns ``doc_id, held_out, score,
     predicted, evidence``. NULL and empty texts score like a text without any
-    toxic expression. Without labels of both kinds all scores are low.
+    evidence. Texts are read whole, however long. Without labels of both kinds
+    all scores are low.
     """
     held_out = fold("doc_id", folds) == 0
     model = learn_toxicity(docs, labels, ~held_out)
-    return with_score(docs.select("doc_id", "text"), model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence",
+    rows = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64("text").alias("text_id"))
+    scored = rows.join(text_evidence(docs, model), "text_id", "left").withColumn("score", model.score(F.col("evidence")))
+    return scored.select(
+        "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), F.coalesce("evidence", F.lit(0.0)).alias("evidence"),
     )
 
 
