@@ -16,15 +16,16 @@ from edgewise.llm.packing import pack_documents
 from edgewise.llm.repeats import remove_repeats
 from edgewise.llm.simhash import near_duplicates
 from edgewise.llm.tokens import tokenizer_file
-from edgewise.llm.toxicity import HOLD_OUT_FOLDS, fold, learn_toxicity, with_score
+from edgewise.llm.toxicity import HOLD_OUT_FOLDS, fold, learn_toxicity, text_evidence
 from edgewise.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents whose toxicity score is 0.5 or more."""
     model = learn_toxicity(docs, tables.read(spark, root, "labels"), fold("doc_id", HOLD_OUT_FOLDS) != 0)
-    scored = with_score(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where("score < 0.5").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_id"))
+    scored = rows.join(text_evidence(docs, model), "text_id", "left")
+    return scored.where(model.score(F.col("evidence")) < 0.5).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,9 +42,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
     cut = remove_repeats(docs)
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     changed = {"text": text, "n_chars": F.length(text)}
+    own = {f.name: F.col("row")[f.name] for f in docs.schema.fields}
     return cut.select(*[
-        F.when(F.col("n_removed") > 0, changed[f.name].cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
-        if f.name in changed else F.col(f.name)
+        (F.when(F.col("n_removed") > 0, changed[f.name].cast(f.dataType)).otherwise(own[f.name]) if f.name in changed else own[f.name])
+        .alias(f.name)
         for f in docs.schema.fields
     ])
 
