@@ -1,126 +1,205 @@
 """Quality filter: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Characters fall
-into 32 classes (white space, the letters a to z, capitals, digits, full stops
-and commas, other signs, letters beyond ASCII), so the counts of all trusted
-text, summed in shards by n-gram, fit a table of 32**4 numbers whatever the
-size of the corpus. That table goes to every task, which turns each document
-into one perplexity. A document is kept if its perplexity is no higher than nearly
-all trusted text in its own language has.
+The model predicts each byte of a text from the four before it, which suits any
+script. Spark counts the n-grams of all trusted text, derives the counts of the
+shorter ones, and joins each n-gram with its context and with the n-gram one
+byte shorter to get its probability. These tables grow with the trusted text.
+
+Documents are scored shard by shard. A shard holds all n-grams that have the same
+two bytes before the last, with their contexts, so it settles every place in a
+text where these two bytes come before. It has a bounded number of rows and goes to all
+tasks, and each document's sums over the shards give its perplexity. A document
+is kept if its perplexity is no higher than nearly all trusted text in its own
+language has.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import tables
+from edgewise.llm.lookup import Lookup
 from edgewise.llm.text import pieces, utf8
 
-ORDER = 4
-CLASSES = 32
-HIGHEST = 0.999
-_CLASS = np.full(256, 30, np.uint32)
-_CLASS[[9, 10, 11, 12, 13, 32]] = 0
-_CLASS[97:123] = np.arange(1, 27)
-_CLASS[65:91] = 27
-_CLASS[48:58] = 28
-_CLASS[[44, 46]] = 29
-_CLASS[128:] = 31
+ORDER = 5
+SHARD_ROWS = 1 << 22
+FLUSH_KEYS = 1 << 22
+HIGHEST = 0.99
+
+# Bytes that count as one: all white space, and all digits.
+_SAME = np.arange(256, dtype=np.uint64)
+_SAME[[9, 10, 11, 12, 13]] = 32
+_SAME[48:58] = 48
 
 
 def ngrams(column) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the n-gram that ends at each byte of a text column, and the rows' offsets.
+    """The last ``ORDER`` bytes up to each byte of a text column as one number, and the rows' offsets.
 
     Each row begins as if white space stood before it.
     """
     data, offsets = utf8(column)
-    classes = _CLASS[data]
-    grams = classes.copy()
-    row_start = np.repeat(offsets[:-1], np.diff(offsets))
-    place = np.arange(len(data)) - row_start
+    own = _SAME[data]
+    grams = own.copy()
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     for back in range(1, ORDER):
-        grams[back:] |= np.where(place[back:] >= back, classes[:-back], 0).astype(np.uint32) << np.uint32(5 * back)
+        before = np.full(len(own), 32, np.uint64)
+        before[back:] = np.where(place[back:] >= back, own[: len(own) - back], np.uint64(32))
+        grams |= before << np.uint64(8 * back)
     return grams, offsets
 
 
 def _count(batches):
-    counts = np.zeros(CLASSES**ORDER, np.int64)
+    held, size = [], 0
+
+    def flush():
+        grams, n = np.unique(np.concatenate(held), return_counts=True)
+        for at in range(0, len(grams), 100_000):
+            some = slice(at, at + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[some].view(np.int64)), pa.array(n[some])], ["gram", "n"])
+
     for batch in batches:
         for part in pieces(batch, "text"):
-            counts += np.bincount(ngrams(part.column("text"))[0], minlength=len(counts))
-    some = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["gram", "n"])
+            held.append(ngrams(part.column("text"))[0])
+            size += len(held[-1])
+            if size >= FLUSH_KEYS:
+                yield from flush()
+                held, size = [], 0
+    if size:
+        yield from flush()
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last axis given the others, interpolated down to the uniform distribution.
+def _end(gram: str, size: int) -> Column:
+    return F.expr(f"{gram} & {(1 << 8 * size) - 1}L")
 
-    Lower orders use continuation counts: how many different n-grams end that way.
-    """
-    lower = kneser_ney((counts > 0).sum(axis=0).astype(float)) if counts.ndim > 1 else 1 / counts.shape[-1]
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    one, two, more = (
-        float(np.clip(k - (k + 1) * y * b / a, 0.1, k - 0.1)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))
-    )
-    discount = np.select([counts == 0, counts == 1, counts == 2], [0.0, one, two], more)
-    total = counts.sum(axis=-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    left_over = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / seen, 1.0)
-    return (counts - discount) / seen + left_over * lower
-
-
-def learn_surprise(trusted: DataFrame) -> np.ndarray:
-    """Negative log probability of every n-gram, from the column ``text`` of trusted documents."""
-    rows = (
-        trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        .toPandas()  # at most CLASSES**ORDER rows
-    )
-    counts = np.zeros(CLASSES**ORDER)
-    counts[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return -np.log(kneser_ney(counts.reshape([CLASSES] * ORDER))).reshape(-1).astype(np.float32)
 
+def learn_model(trusted: DataFrame) -> DataFrame:
+    """The model of ``text``: ``size, context, gram, surprise``.
 
-def with_perplexity(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """``doc_id, lang, perplexity`` per document; NULL perplexity for a NULL or empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(surprise)
-
+    ``surprise`` is the negative log probability of a known n-gram of ``size``
+    bytes, given all but its last. With ``context`` set, it is what an unknown
+    n-gram after these bytes adds to the surprise of the one a byte shorter.
+    """
+    counts = trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    levels = [tables.store(counts, "ngrams")]
+    for size in range(ORDER - 1, 0, -1):
+        # A shorter n-gram counts once for each byte that it follows.
+        levels.append(levels[-1].groupBy(_end("gram", size).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    levels.reverse()
+    sized = [level.withColumn("size", F.lit(size)) for size, level in enumerate(levels, 1)]
+    every = sized[0]
+    for level in sized[1:]:
+        every = every.unionByName(level)
+    every = tables.store(every, "ngram-counts")
+    # One row for each size.
+    kinds = every.groupBy("size").agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).collect()
+    discount = F.lit(0.0)
+    for n in kinds:
+        n1, n2, n3, n4 = (max(1, n[f"n{k}"]) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        one, two, more = (min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+        own = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        discount = F.when(F.col("size") == n["size"], own).otherwise(discount)
+    every = every.withColumn("discount", discount).withColumn("before", F.shiftright("gram", 8))
+    contexts = tables.store(
+        every.groupBy("size", "before").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest")), "contexts"
+    )
+    shorter, known = None, []
+    for size in range(1, ORDER + 1):
+        level = every.where(F.col("size") == size).join(contexts, ["size", "before"])
+        if shorter is None:
+            below = F.lit(1 / 256)
+        else:
+            level = level.withColumn("end", _end("gram", size - 1)).join(shorter, "end")
+            below = F.col("below")
+        chance = (F.col("n") - F.col("discount")) / F.col("total") + F.col("rest") * below
+        level = tables.store(level.select("size", "gram", chance.alias("chance")), "chances")
+        shorter = level.select(F.col("gram").alias("end"), F.col("chance").alias("below"))
+        known.append(level.select("size", F.lit(False).alias("context"), "gram", (-F.log("chance")).alias("surprise")))
+    model = contexts.select("size", F.lit(True).alias("context"), F.col("before").alias("gram"), (-F.log("rest")).alias("surprise"))
+    for level in known:
+        model = model.unionByName(level)
+    return model
+
+
+def _key(size, context, gram):
+    return gram | (size << 40) | (context << 44)
+
+
+def _shard(before, shards: int):
+    """The shard of the two bytes before the last, for columns and arrays alike."""
+    return before * 40503 % 65521 % shards
+
+
+def _score(shard: int, shards: int, model):
     def run(batches):
+        table = model.value
         for batch in batches:
             for part in pieces(batch, "text"):
                 grams, offsets = ngrams(part.column("text"))
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                total = np.bincount(row, weights=shared.value[grams], minlength=len(offsets) - 1)
-                size = np.diff(offsets)
-                mean = np.exp(total / np.maximum(size, 1))
+                row = np.repeat(np.arange(len(part)), np.diff(offsets))
+                if shards > 1:
+                    own = _shard((grams >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64), shards) == shard
+                    grams, row = grams[own], row[own]
+                total = np.zeros(len(part))
+                for size in range(ORDER, 0, -1):
+                    grams &= np.uint64((1 << 8 * size) - 1)
+                    surprise = table.find(_key(np.uint64(size), np.uint64(0), grams))
+                    new = np.isnan(surprise)
+                    total += np.bincount(row[~new], weights=surprise[~new], minlength=len(part))
+                    grams, row = grams[new], row[new]
+                    added = np.nan_to_num(table.find(_key(np.uint64(size), np.uint64(1), grams >> np.uint64(8))))
+                    total += np.bincount(row, weights=added, minlength=len(part))
+                total += np.bincount(row, minlength=len(part)) * np.log(256)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), pa.array(mean, mask=size == 0)],
-                    ["doc_id", "lang", "perplexity"],
+                    [part.column("text_id"), pa.array(np.diff(offsets)), pa.array(total)], ["text_id", "size", "surprise"]
                 )
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    return slim.mapInArrow(run, "doc_id long, lang string, perplexity double")
-
-
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, highest: float = HIGHEST) -> DataFrame:
+    return run
+
+
+def text_perplexity(docs: DataFrame, model: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``text_id, perplexity`` of every different ``text`` that is not empty; ``text_id`` is its ``xxhash64``."""
+    spark = docs.sparkSession
+    shards = max(1, -(-model.count() // shard_rows))
+    texts = docs.where("text <> ''").select(F.xxhash64("text").alias("text_id"), F.col("text").cast("string"))
+    sums = None
+    for shard in range(shards):
+        before = F.when(F.col("context"), F.col("gram")).otherwise(F.shiftright("gram", 8)).bitwiseAND(F.lit(0xFFFF))
+        # Short n-grams, 66,000 at most, are part of every shard.
+        part = model.where((F.col("size") <= 2) | (_shard(before, shards) == shard)).toArrow()
+        keys = _key(*(part[c].to_numpy().astype(np.uint64) for c in ("size", "context", "gram")))
+        table = spark.sparkContext.broadcast(Lookup(keys, part["surprise"].to_numpy()))
+        scored = texts.mapInArrow(_score(shard, shards, table), "text_id long, size long, surprise double")
+        # Copies of a text have equal sums.
+        scored = tables.store(scored.groupBy("text_id").agg(F.max("size").alias("size"), F.max("surprise").alias("surprise")), "surprise")
+        table.unpersist()
+        sums = scored if sums is None else sums.unionByName(scored)
+    return sums.groupBy("text_id").agg(F.exp(F.sum("surprise") / F.max("size")).alias("perplexity"))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, highest: float = HIGHEST, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Perplexity of every document, its language's limit, and whether it stays within that.
 
     ``docs`` has ``doc_id, text, lang``; ``trusted_ids`` has the ``doc_id`` of
     the trusted ones. A fifth of those set the limits and the others train the
     model, which knows its own training text too well. A limit is the
-    ``highest`` quantile of trusted text in the language; a language without trusted text, or a NULL
-    one, takes the limit of all trusted text. Returns ``doc_id, lang,
-    perplexity, most, keep``. A NULL or empty text is not kept; without
-    any trusted text nothing can be judged and every other document is kept.
+    ``highest`` quantile of trusted text in the language; a language without
+    trusted text, or a NULL one, takes the limit of all trusted text. Returns
+    ``doc_id, lang, perplexity, most, keep``. A NULL or
+    empty text has no perplexity and is not kept; without any trusted text
+    nothing can be judged and every other document is kept. Texts are read
+    whole, however long.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     for_limits = F.pmod(F.xxhash64("doc_id", F.lit("limits")), F.lit(5)) == 0
-    counted = trusted_ids.where(~for_limits)
-    surprise = learn_surprise(docs.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
-    scored = tables.store(with_perplexity(docs, surprise), "perplexity")
+    # Trusted documents may be as many as all others, so their ids are never broadcast.
+    counted = trusted_ids.where(~for_limits).hint("merge")
+    model = learn_model(docs.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
+    rows = docs.select("doc_id", F.col("lang").cast("string"), F.xxhash64("text").alias("text_id"))
+    scored = tables.store(rows.join(text_perplexity(docs, model, shard_rows), "text_id", "left").drop("text_id"), "perplexity")
     trusted = scored.join(trusted_ids.where(for_limits), "doc_id", "left_semi").where("perplexity is not null")
     limit = F.percentile_approx("perplexity", highest, 10_000).alias("limit")
     overall = trusted.agg(limit).first()[0]

@@ -1,6 +1,8 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from edgewise.llm import language, quality, toxicity
@@ -47,23 +49,60 @@ def test_toxicity_without_labels_or_rows(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
-def test_kneser_ney_is_a_distribution_and_prefers_what_it_saw():
-    counts = np.random.default_rng(1).poisson(0.3, (8, 8, 8)).astype(float)
-    counts[1, 2, 3] = 90
-    p = quality.kneser_ney(counts)
-    assert np.allclose(p.sum(axis=-1), 1) and (p > 0).all() and p[1, 2].argmax() == 3
+def plain_perplexity(trusted, texts, order=5):
+    """Interpolated modified Kneser-Ney over bytes, computed n-gram by n-gram from counts in memory."""
+    def grams(text, size):
+        data = b" " * (order - 1) + bytes(48 if 48 <= b < 58 else 32 if 9 <= b < 14 else b for b in text.encode())
+        return [data[i - size + 1 : i + 1] for i in range(order - 1, len(data))]
+
+    counts = {order: Counter(g for t in trusted for g in grams(t, order))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(g[1:] for g in counts[size + 1])
+    cut, contexts = {}, {}
+    for size, own in counts.items():
+        n = [max(1, sum(c == k for c in own.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cut[size] = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+        for g, c in own.items():
+            contexts.setdefault((size, g[:-1]), []).append(c)
+
+    def chance(g):
+        if not g:
+            return 1 / 256
+        around = contexts.get((len(g), g[:-1]))
+        if not around:
+            return chance(g[1:])
+        discount = [cut[len(g)][min(c, 3) - 1] for c in around]
+        n = counts[len(g)][g]
+        seen = n - cut[len(g)][min(n, 3) - 1] if n else 0
+        return (seen + sum(discount) * chance(g[1:])) / sum(around)
+
+    return [np.exp(np.mean([-np.log(chance(g)) for g in grams(t, order)])) for t in texts]
+
+
+def test_perplexity_matches_plain_kneser_ney(spark):
+    trusted = [prose(i, 40, "abcé") + " 12, 7\t" for i in range(12)]
+    texts = trusted[:2] + [prose(90, 30, "abcdé"), "日本 aé", "zzz", "a", trusted[0], prose(91, 3000, "abc")]
+    docs = documents(spark, texts + [None, ""])
+    model = quality.learn_model(documents(spark, trusted))
+    want = plain_perplexity(trusted, texts)
+    for shard_rows in (1 << 22, 300):
+        sums = quality.text_perplexity(docs, model, shard_rows)
+        got = {r.doc_id: r.perplexity for r in docs.select("doc_id", F.xxhash64("text").alias("text_id")).join(sums, "text_id").collect()}
+        assert got == pytest.approx(dict(enumerate(want)), rel=1e-4)
 
 
 def test_quality_keeps_prose_and_rejects_noise(spark):
-    good = [prose(i, 200, "aeioulmnrst") for i in range(200)]
-    noise = [prose(i, 200, "#$%&*()AEIOU@") for i in range(20)]
+    """Junk in letters of its own is found in any script, also in one that trusted text uses."""
+    good = [prose(i, 200, "aeioulmnrst" if i % 2 else "абвгдежз") for i in range(200)]
+    noise = [prose(i, 200, ("#$%&*()AEIOU@", "рстуфхцч", "αβγδε")[i % 3]) for i in range(21)]
     docs = documents(spark, good + noise + [None, ""])
     trusted = spark.range(100).withColumnRenamed("id", "doc_id")
     got = {r.doc_id: r.keep for r in quality.judge_quality(docs, trusted).collect()}
-    assert np.mean([got[i] for i in range(200)]) > 0.95
-    assert not any(got[i] for i in range(200, 222))
+    assert np.mean([got[i] for i in range(200)]) > 0.9
+    assert not any(got[i] for i in range(200, 223))
     assert quality.judge_quality(docs.limit(0), trusted).count() == 0
-    assert quality.judge_quality(docs, trusted.limit(0)).where("keep").count() == 220
+    assert quality.judge_quality(docs, trusted.limit(0)).where("keep").count() == 221
 
 
 def test_languages_of_held_out_rows(spark):
