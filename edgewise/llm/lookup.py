@@ -6,6 +6,9 @@ import numpy as np
 
 from edgewise.llm.text import mix
 
+# Rows of one part: about 60 MB with its index.
+SHARD_ROWS = 1 << 22
+
 
 class Lookup:
     """Finds values by 64-bit keys in a few steps each, for very many keys at once."""

@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import tables
-from edgewise.llm.lookup import Lookup
+from edgewise.llm.lookup import SHARD_ROWS, Lookup
 from edgewise.llm.text import pieces, utf8
 
 ORDER = 5
-SHARD_ROWS = 1 << 22
 FLUSH_KEYS = 1 << 22
 HIGHEST = 0.99
 

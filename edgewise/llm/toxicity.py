@@ -11,11 +11,10 @@ the sum over its expressions, for or against, divided by their number. A
 logistic curve turns evidence into a score.
 
 Counts are documents that hold an expression, over all labelled rows that may be
-learned from, in a table that grows with their vocabulary. The documents'
-expressions are joined with those that speak for a class; a bitmap of fixed size
-keeps most others out of the join beforehand and never one that counts. The
-curve is fitted to a bounded sample of the same labelled rows, each judged by
-the counts without its own.
+learned from, in a table that grows with their vocabulary. What speaks for a
+class goes to all tasks in shards of bounded size, and each document's sums over
+the shards give its evidence. The curve is fitted to a bounded sample of the
+same labelled rows, each judged by the counts without its own.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import tables
-from edgewise.llm.bitmaps import bitmap_of, may_hold
 from edgewise.llm.folds import fold
+from edgewise.llm.lookup import SHARD_ROWS, Lookup
 from edgewise.llm.text import Hashes, pieces, utf8, words
 
 STRETCH = 5
@@ -45,13 +44,12 @@ HOLD_OUT_FOLDS = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What speaks for or against toxic text, its bitmap, and the curve from evidence to score.
+    """What speaks for or against toxic text, and the curve from evidence to score.
 
     ``gains`` has ``key, gain`` and the gain with one toxic or one ordinary document less.
     """
 
     gains: DataFrame | None = None
-    bitmap: np.ndarray | None = None
     slope: float = 1.0
     centre: float = 1.0
 
@@ -79,12 +77,12 @@ def expressions(column) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashes.of(start, end), stretches]), np.concatenate([row, own[at]])
 
 
-def _once(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's different keys, sorted by key, and how often the row has them."""
+def _once(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's different keys, sorted by key."""
     order = np.lexsort((row, keys))
     keys, row = keys[order], row[order]
-    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]))
-    return keys[new], row[new], np.diff(np.append(new, len(keys)))
+    new = np.concatenate([np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])])
+    return keys[new], row[new]
 
 
 def _count(batches):
@@ -103,7 +101,7 @@ def _count(batches):
     for batch in batches:
         for part in pieces(batch, "text"):
             # Once a document: an expression that one text repeats says little about others.
-            keys, row, _ = _once(*expressions(part.column("text")))
+            keys, row = _once(*expressions(part.column("text")))
             held.append((keys, part.column("toxic").to_numpy(zero_copy_only=False)[row]))
             size += len(keys)
             if size >= FLUSH_KEYS:
@@ -157,38 +155,45 @@ def learn_evidence(labelled: DataFrame) -> ToxicityModel:
 
     gains = counts.select("key", gain().alias("gain"), gain(1, 0).alias("gain_toxic"), gain(0, 1).alias("gain_ordinary"))
     gains = tables.store(gains.where("gain <> 0 or gain_toxic <> 0 or gain_ordinary <> 0"), "gains")
-    return ToxicityModel(gains, bitmap_of(gains, "key"))
+    return ToxicityModel(gains)
 
 
-def text_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def text_evidence(docs: DataFrame, model: ToxicityModel, gain: str = "gain", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``text_id, evidence`` for every different ``text`` that holds any evidence; ``text_id`` is its ``xxhash64``.
 
-    ``evidence_toxic`` and ``evidence_ordinary`` are what it would be had a
-    toxic or an ordinary document with this text not been counted.
+    ``gain`` names the column of the model's table to add up.
     """
+    spark = docs.sparkSession
+    sums = spark.createDataFrame([], "text_id long, evidence double")
     if model.gains is None:
-        empty = "text_id long, evidence double, evidence_toxic double, evidence_ordinary double"
-        return docs.sparkSession.createDataFrame([], empty)
-    shared = docs.sparkSession.sparkContext.broadcast(model.bitmap)
-
+        return sums
+    gains = model.gains.where(f"{gain} <> 0")
+    shards = -(-gains.count() // shard_rows)
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
+    for shard in range(shards):
+        part = gains.where(F.pmod("key", F.lit(shards)) == shard).toArrow()
+        table = spark.sparkContext.broadcast(Lookup(part["key"].to_numpy().view(np.uint64), part[gain].to_numpy()))
+        held = texts.mapInArrow(_add_up(table), "text_id long, evidence double")
+        # Copies of a text have equal sums.
+        held = tables.store(held.groupBy("text_id").agg(F.max("evidence").alias("evidence")), "evidence")
+        table.unpersist()
+        sums = sums.unionByName(held)
+    return sums.groupBy("text_id").agg(F.sum("evidence").alias("evidence"))
+
+
+def _add_up(table):
     def run(batches):
         for batch in batches:
             for part in pieces(batch, "text"):
                 keys, row = expressions(part.column("text"))
                 size = np.bincount(row, minlength=len(part))
-                use = may_hold(shared.value, keys)
-                keys, row, n = _once(keys[use], row[use])
-                ids = part.column("text_id").to_numpy()[row]
+                total = np.bincount(row, weights=np.nan_to_num(table.value.find(keys)), minlength=len(part))
+                some = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(keys.view(np.int64)), pa.array(n / size[row])], ["text_id", "key", "share"]
+                    [part.column("text_id").take(pa.array(some)), pa.array(total[some] / size[some])], ["text_id", "evidence"]
                 )
 
-    held = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(run, "text_id long, key long, share double")
-    # Documents with the same text have the same evidence.
-    held = held.groupBy("text_id", "key").agg(F.max("share").alias("share")).join(model.gains, "key")
-    return held.groupBy("text_id").agg(*[
-        F.sum(F.col("share") * F.col(f"gain{less}")).alias(f"evidence{less}") for less in ("", "_toxic", "_ordinary")
-    ])
+    return run
 
 
 def fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -221,9 +226,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn, curve_rows: in
     sample = known.orderBy(F.xxhash64("doc_id", F.lit("curve")), "doc_id").limit(curve_rows)
     # The sample has a fixed size, so the documents stay where they are.
     judged = tables.store(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "curve")
-    own = F.when(F.col("toxic") == 1, F.col("evidence_toxic")).otherwise(F.col("evidence_ordinary"))
-    rows = judged.select("toxic", F.xxhash64("text").alias("text_id")).join(text_evidence(judged, model), "text_id", "left")
-    rows = rows.select(F.coalesce(own, F.lit(0.0)).alias("evidence"), "toxic").toPandas()
+    found = []
+    for toxic, gain in ((1, "gain_toxic"), (0, "gain_ordinary")):
+        own = judged.where(F.col("toxic") == toxic)
+        evidence = text_evidence(own, model, gain)
+        found.append(own.select("toxic", F.xxhash64("text").alias("text_id")).join(evidence, "text_id", "left"))
+    rows = found[0].unionByName(found[1]).select(F.coalesce("evidence", F.lit(0.0)).alias("evidence"), "toxic").toPandas()
     return fit_curve(model, rows["evidence"].to_numpy(np.float64), rows["toxic"].to_numpy(np.float64))
 
 
