@@ -24,6 +24,9 @@ FOCUS_PATTERN = "REFERENTIAL_VIDEO"
 # The warehouse host whose objects the catalog names.
 WAREHOUSE_HOST = "wh01.eu-central.example.net"
 
+# The host that the warehouse moves to.
+NEW_WAREHOUSE_HOST = "wh02.us-east.example.net"
+
 # The source host whose entities the purge job removes by default.
 PURGE_TERM = "https://bi.example.org"
 
@@ -41,5 +44,9 @@ STAGE_LOAD_PROCESS = "SnowflakeStageLoadProcess"
 PLAIN_PROCESS = "Process"
 STAGE_LOAD_SUPER_TYPES = ("DataSet", "Process")
 
+# The type registered for storage locations.
+STORAGE_PATH = "storage_path"
+STORAGE_PATH_SUPER_TYPES = ("DataSet",)
+
 # Who the sync job records as creator of the processes it adds.
 SYNC_CREATOR = "service:lineage-sync"

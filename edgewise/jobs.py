@@ -26,7 +26,7 @@ from edgewise.operators import structure
 from edgewise.operators import summary as S
 from edgewise.operators import usage
 from edgewise.operators.validate import check_edges, tag_host
-from edgewise.plans import outputs, payloads, purge, sync
+from edgewise.plans import migrate, outputs, payloads, purge, sync
 from edgewise.session import fresh_dir, materialize
 from edgewise.sources.tables import load_catalog, load_warehouse, table_path
 
@@ -177,6 +177,14 @@ def mirror_catalog_lineage(spark: SparkSession, root: str, run_ts: datetime | No
     )
 
 
+def migrate_catalog_host(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the snapshot under the new host's names and the list of merged entities; returns the snapshot."""
+    base = fresh_dir(spark, "catalog-move")
+    return migrate.migrate_catalog_host(
+        spark, table_path(root, "catalog_entities"), f"{base}/snapshot", f"{base}/merged", HOST, rules.NEW_WAREHOUSE_HOST
+    )
+
+
 # ---------------------------------------------------------------- catalog
 
 

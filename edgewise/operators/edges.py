@@ -120,18 +120,19 @@ def observed_edges(history: DataFrame, **filters) -> DataFrame:
 # ---------------------------------------------------------------- declared branch
 
 
-def _scope(col: str, databases: Sequence[str]) -> Column:
+def in_scope(col: str, databases: Sequence[str]) -> Column:
+    """Whether the database, outer blanks aside, is one of ``databases``."""
     return F.trim(F.col(col)).isin(*databases)
 
 
 def scoped_stages(stages: DataFrame, databases: Sequence[str] = rules.PRODUCTION_DATABASES) -> DataFrame:
     """Stages of the in-scope databases, dropped ones included, reduced to the four columns lineage uses."""
-    return stages.where(_scope("stage_catalog", databases)).select(
+    return stages.where(in_scope("stage_catalog", databases)).select(
         "stage_catalog", "stage_schema", "stage_name", "stage_url"
     )
 
 
-def _declared_columns(d: DataFrame, name: Column, url: Column, database: Column, schema: Column) -> list[Column]:
+def declared_columns(d: DataFrame, name: Column, url: Column, database: Column, schema: Column) -> list[Column]:
     return [
         database.alias("referenced_database"),
         schema.alias("referenced_schema"),
@@ -146,7 +147,7 @@ def _declared_columns(d: DataFrame, name: Column, url: Column, database: Column,
     ]
 
 
-_DEP_COLUMNS = [
+DEPENDENCY_COLUMNS = [
     "referenced_database",
     "referenced_schema",
     "referenced_object_name",
@@ -159,7 +160,7 @@ _DEP_COLUMNS = [
 ]
 
 
-def _sole_name(stages: DataFrame) -> Column:
+def sole_name() -> Column:
     """The stage name shared by every stage of a group, or NULL when they differ or one is NULL."""
     return F.when(
         (F.count(F.lit(1)) == F.count("stage_name")) & (F.min("stage_name") == F.max("stage_name")),
@@ -177,17 +178,17 @@ def _unmatched_rows(deps: DataFrame, stages: DataFrame, exclude_pattern: str) ->
     """
     named = deps.where(
         F.col("referenced_object_name").isNotNull() & ~F.col("referenced_object_name").like(exclude_pattern)
-    ).select(*_DEP_COLUMNS)
+    ).select(*DEPENDENCY_COLUMNS)
 
     def unmatched(sole: Column) -> Column:
         return ~F.coalesce(sole == F.col("referencing_object_name"), F.lit(False))
 
     located = named.where(F.col("referenced_database").isNotNull() & F.col("referenced_schema").isNotNull())
     # A global aggregate is at most one row; filtering on the count drops it when no stage is in scope.
-    summary = stages.agg(F.count(F.lit(1)).alias("n"), _sole_name(stages)).where("n > 0").select("sole_name")
+    summary = stages.agg(F.count(F.lit(1)).alias("n"), sole_name()).where("n > 0").select("sole_name")
     full = located.join(F.broadcast(summary), unmatched(F.col("sole_name")), "inner")
     full_rows = full.select(
-        *_declared_columns(
+        *declared_columns(
             full,
             full["referenced_object_name"],
             F.lit(None).cast("string"),
@@ -201,10 +202,10 @@ def _unmatched_rows(deps: DataFrame, stages: DataFrame, exclude_pattern: str) ->
     unlocated = named.where(
         F.col("referenced_database").isNull() | F.col("referenced_schema").isNull()
     ).distinct()
-    groups = stages.groupBy("stage_catalog", "stage_schema").agg(_sole_name(stages))
+    groups = stages.groupBy("stage_catalog", "stage_schema").agg(sole_name())
     paired = unlocated.join(broadcast_if_small(groups), unmatched(F.col("sole_name")), "inner")
     paired_rows = paired.select(
-        *_declared_columns(
+        *declared_columns(
             paired,
             paired["referenced_object_name"],
             F.lit(None).cast("string"),
@@ -219,11 +220,11 @@ def _matched_rows(deps: DataFrame, stages: DataFrame, exclude_pattern: str) -> D
     """Rows of pairs whose stage name equals the dependency's target name: the source
     takes the stage's name and the row the stage's URL (an equi-join on the name)."""
     named_stages = stages.where(~F.col("stage_name").like(exclude_pattern)).distinct()
-    m = deps.select(*_DEP_COLUMNS).join(
+    m = deps.select(*DEPENDENCY_COLUMNS).join(
         named_stages, F.col("referencing_object_name") == F.col("stage_name"), "inner"
     )
     return m.select(
-        *_declared_columns(
+        *declared_columns(
             m,
             m["stage_name"],
             m["stage_url"],
@@ -240,11 +241,9 @@ def declared_rows(
     exclude_pattern: str = rules.INTEGRATION_EXCLUDE_PATTERN,
 ) -> DataFrame:
     """Declared edges before deduplication (see :func:`declared_edges`)."""
-    deps = dependencies.where(_scope("referencing_database", databases))
-    in_scope = scoped_stages(stages, databases)
-    return _matched_rows(deps, in_scope, exclude_pattern).unionByName(
-        _unmatched_rows(deps, in_scope, exclude_pattern)
-    )
+    deps = dependencies.where(in_scope("referencing_database", databases))
+    ours = scoped_stages(stages, databases)
+    return _matched_rows(deps, ours, exclude_pattern).unionByName(_unmatched_rows(deps, ours, exclude_pattern))
 
 
 def declared_edges(
@@ -282,7 +281,7 @@ def spurious_integration_edges(
     integration's own name, borrow the stage's location and carry no URL.
     """
     deps = dependencies.where(
-        _scope("referencing_database", databases) & (F.col("referenced_object_domain") == "INTEGRATION")
+        in_scope("referencing_database", databases) & (F.col("referenced_object_domain") == "INTEGRATION")
     )
     return _unmatched_rows(deps, scoped_stages(stages, databases), exclude_pattern).distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions import rules
-from edgewise.operators.edges import _DEP_COLUMNS, _declared_columns, _scope, declared_edges, scoped_stages
+from edgewise.operators.edges import DEPENDENCY_COLUMNS, declared_columns, declared_edges, in_scope, scoped_stages
 from edgewise.operators.naming import with_endpoint_names
 from edgewise.operators.reconcile import catalog_keys, process_prefix
 from edgewise.schemas import EDGE_COLUMNS
@@ -130,8 +130,8 @@ def integration_stage_coverage(
     on distinct process keys, so no side is multiplied by another.
     """
     deps = dependencies.where(
-        _scope("referencing_database", databases) & (F.col("referenced_object_domain") == "INTEGRATION")
-    ).select(*_DEP_COLUMNS)
+        in_scope("referencing_database", databases) & (F.col("referenced_object_domain") == "INTEGRATION")
+    ).select(*DEPENDENCY_COLUMNS)
     named_stages = scoped_stages(stages, databases).where(~F.col("stage_name").like(exclude_pattern)).distinct()
     m = deps.join(named_stages, F.col("referencing_object_name") == F.col("stage_name"), "left")
     edges = m.select(
@@ -140,7 +140,7 @@ def integration_stage_coverage(
         F.col("referencing_schema").alias("stage_schema"),
         F.col("referencing_object_name").alias("fed_stage_name"),
         F.col("stage_name").isNotNull().alias("loads_stage"),
-        *_declared_columns(
+        *declared_columns(
             m,
             m["stage_name"],
             m["stage_url"],

@@ -29,7 +29,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from edgewise.functions import rules
-from edgewise.operators.edges import focus_edges, lineage_view
+from edgewise.operators.edges import focus_edges, lineage_rows, lineage_view
 from edgewise.operators.reconcile import (
     as_catalog_entities,
     as_processes,
@@ -37,6 +37,7 @@ from edgewise.operators.reconcile import (
     reconciliation_report,
     stale_catalog_processes,
 )
+from edgewise.operators.storage_entities import new_storage_entities
 from edgewise.operators.validate import LineageValidationError, check_edges, tag_host
 from edgewise.session import materialize
 from edgewise.sources.tables import Warehouse, read_catalog, read_published_edges, read_written
@@ -153,6 +154,28 @@ def sync_from_view(
     return _append_missing(spark, edges, catalog_path, host, run_ts or _utc_now())
 
 
+def publish_storage_lineage(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    catalog_path: str,
+    host: str = rules.WAREHOUSE_HOST,
+    run_ts: datetime | None = None,
+    types_path: str | None = None,
+) -> DataFrame:
+    """Append storage locations and their loads to the catalog, so that lineage starts at the files.
+
+    Returns the appended rows. Existing entities never change, and a rerun appends nothing.
+    """
+    types_path = types_path or catalog_path.rstrip("/") + "_types"
+    register_process_type(spark, types_path)
+    register_process_type(spark, types_path, rules.STORAGE_PATH, rules.STORAGE_PATH_SUPER_TYPES)
+    edges = lineage_rows(warehouse.dependencies, warehouse.stages, warehouse.history)
+    new_rows = materialize(new_storage_entities(edges, read_catalog(spark, catalog_path), run_ts or _utc_now(), host))
+    if not new_rows.isEmpty():
+        new_rows.write.mode("append").parquet(catalog_path)
+    return new_rows
+
+
 def mirror_catalog_lineage(
     spark: SparkSession,
     warehouse: Warehouse,
