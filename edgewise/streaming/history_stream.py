@@ -9,11 +9,13 @@ Two sink patterns are used:
 * **append**: distinct edges go to a file sink with streaming deduplication,
   which commits each micro-batch exactly once;
 * **partials**: each micro-batch is reduced to compact partial aggregates
-  (per edge and query, say) and written to ``<table>/batch_id=<n>``,
-  overwriting that folder if the batch is replayed after a failure. Readers
-  combine the partials. No row is ever dropped for arriving late: access
-  history can arrive days out of order, and a late row still counts in its
-  own day or hour.
+  (per edge and query, say) and written to ``<table>/batches/batch_id=<n>``,
+  overwriting that folder if the batch is replayed after a failure. Every few
+  micro-batches, all partials so far are merged into one table under
+  ``<table>/merged``, so readers combine that table with a few later partials,
+  however long the stream has run. No row is ever dropped for arriving late:
+  access history can arrive days out of order, and a late row still counts in
+  its own day or hour.
 """
 
 from __future__ import annotations
@@ -86,6 +88,14 @@ def read_edges(spark: SparkSession, edges_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- usage partials
 
+_EDGE_FIELDS = [StructField(name, StringType()) for name in EDGE_KEY]
+_BATCH_FIELD = StructField("batch_id", LongType())
+_SEEN = [StructField(name, TimestampType()) for name in ("first_seen", "last_seen")]
+_COUNTED = [StructField("query_id", StringType()), StructField("rows", LongType())]
+ACTIVITY_PARTIALS = StructType([*_EDGE_FIELDS, *_COUNTED, StructField("user_name", StringType()), *_SEEN])
+WRITE_PARTIALS = StructType([StructField("hour", TimestampType()), StructField("database", StringType()), *_COUNTED])
+FIRST_SEEN = StructType([*_EDGE_FIELDS, _SEEN[0]])
+
 
 def _edge_rows(batch: DataFrame) -> DataFrame:
     return batch.where(history_edge_filter(batch)).select(
@@ -93,22 +103,51 @@ def _edge_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+# How often partials are merged, in micro-batches.
+MERGE_EVERY = 16
+_MERGE = {"rows": F.sum, "first_seen": F.min, "last_seen": F.max}
+
+
+def _merge(partials: DataFrame) -> DataFrame:
+    """One row per key of the partials, which are all columns but the aggregated ones."""
+    keys = [name for name in partials.columns if name not in _MERGE]
+    return partials.groupBy(*keys).agg(*[_MERGE[n](n).alias(n) for n in partials.columns if n in _MERGE])
+
+
+def _partials(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The partials of all micro-batches, or of those before one: the last merged table and what came after it."""
+    schema = StructType([*schema.fields, _BATCH_FIELD])
+    merged, batches = (read_written(spark, f"{table}/{part}", schema) for part in ("merged", "batches"))
+    if before is not None:
+        merged, batches = merged.where(F.col("batch_id") < before), batches.where(F.col("batch_id") < before)
+    # Needs no column of the files, only their folder names and row counts.
+    last = merged.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        batches = merged.where(F.col("batch_id") == last).unionByName(batches.where(F.col("batch_id") > last))
+    return batches.drop("batch_id")
+
+
 def _partials_stream(
     spark: SparkSession,
     source_dir: str,
     table: str,
     checkpoint: str,
+    schema: StructType,
     reduce_batch,
     max_files_per_trigger: int | None,
     extra=None,
 ) -> StreamingQuery:
-    """Run ``reduce_batch`` on every micro-batch and keep its output in ``table/batch_id=<n>``."""
+    """Keep what ``reduce_batch`` makes of every micro-batch; ``extra`` gets it as written, and the batch's number."""
     stream = read_access_stream(spark, source_dir, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        path = f"{table}/batches/batch_id={batch_id}"
+        reduce_batch(batch).write.mode("overwrite").parquet(path)
         if extra is not None:
-            extra(batch_id)
+            extra(spark.read.schema(schema).parquet(path), batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            so_far = _partials(spark, table, schema, batch_id).unionByName(spark.read.schema(schema).parquet(path))
+            _merge(so_far).write.mode("overwrite").parquet(f"{table}/merged/batch_id={batch_id}")
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -125,12 +164,12 @@ def stream_edge_activity(
             F.max("query_start_time").alias("last_seen"),
         )
 
-    return _partials_stream(spark, source_dir, table, checkpoint, reduce_batch, max_files_per_trigger)
+    return _partials_stream(spark, source_dir, table, checkpoint, ACTIVITY_PARTIALS, reduce_batch, max_files_per_trigger)
 
 
 def edge_activity(spark: SparkSession, table: str) -> DataFrame:
     """Per observed edge over everything processed: rows, distinct queries and users, first and last seen."""
-    return spark.read.parquet(table).groupBy(*EDGE_KEY).agg(
+    return _partials(spark, table, ACTIVITY_PARTIALS).groupBy(*EDGE_KEY).agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count_distinct("query_id").alias("queries"),
         F.count_distinct("user_name").alias("users"),
@@ -139,8 +178,6 @@ def edge_activity(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-_EDGE_FIELDS = [StructField(name, StringType()) for name in EDGE_KEY]
-_BATCH_FIELD = StructField("batch_id", LongType())
 DAILY_PARTIALS = StructType(
     _EDGE_FIELDS
     + [StructField("query_id", StringType()), StructField("rows", LongType()), StructField("day", DateType()), _BATCH_FIELD]
@@ -245,11 +282,11 @@ def stream_hourly_write_volume(
             .agg(F.count(F.lit(1)).alias("rows"))
         )
 
-    return _partials_stream(spark, source_dir, table, checkpoint, reduce_batch, max_files_per_trigger)
+    return _partials_stream(spark, source_dir, table, checkpoint, WRITE_PARTIALS, reduce_batch, max_files_per_trigger)
 
 
 def hourly_write_volume(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).groupBy("hour", "database").agg(
+    return _partials(spark, table, WRITE_PARTIALS).groupBy("hour", "database").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("query_id").alias("queries")
     )
 
@@ -276,22 +313,18 @@ def stream_new_lineage_alerts(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return _edge_rows(batch).groupBy(*EDGE_KEY).agg(F.min("query_start_time").alias("first_seen"))
 
-    def alert(batch_id: int) -> None:
-        partials = spark.read.parquet(table)
-        seen = partials.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = partials.where(F.col("batch_id") < batch_id).select(*EDGE_KEY)
-        fresh = seen.join(earlier, EDGE_KEY, "left_anti")
-        fresh.where(F.col("first_seen") >= F.lit(cutoff)).write.mode("overwrite").parquet(
-            f"{alerts_path}/batch_id={batch_id}"
-        )
+    def alert(seen: DataFrame, batch_id: int) -> None:
+        earlier = _partials(spark, table, FIRST_SEEN, batch_id).select(*EDGE_KEY)
+        fresh = seen.where(F.col("first_seen") >= F.lit(cutoff)).join(earlier, EDGE_KEY, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
-    return _partials_stream(spark, source_dir, table, checkpoint, reduce_batch, max_files_per_trigger, alert)
+    return _partials_stream(spark, source_dir, table, checkpoint, FIRST_SEEN, reduce_batch, max_files_per_trigger, alert)
 
 
 def new_lineage(spark: SparkSession, table: str, cutoff: datetime) -> DataFrame:
     """Edges whose first-seen time, over everything processed, is at or after ``cutoff``."""
     return (
-        spark.read.parquet(table)
+        _partials(spark, table, FIRST_SEEN)
         .groupBy(*EDGE_KEY)
         .agg(F.min("first_seen").alias("first_seen"))
         .where(F.col("first_seen") >= F.lit(cutoff))
