@@ -6,8 +6,9 @@ the best sum of its two half products downwards; a heap yields that order
 without sorting all pairs. It stops once the visited cells hold a given share
 of all vectors, and the visited vectors are ranked by their exact products.
 
-Centroids, and the share that reaches the wanted recall, come from a bounded
-sample; every vector is indexed. Vectors with the same first centroid lie
+The number of cells grows with the square root of the table. Centroids, and the
+share that reaches the wanted recall, come from a bounded sample; every vector
+is indexed. Vectors with the same first centroid lie
 together, in parts of bounded size, and the queries visit the parts in blocks:
 each part is searched once for every block, so neither side outgrows a task.
 """
@@ -26,6 +27,7 @@ from edgewise.llm import tables
 
 NEIGHBOURS = 20
 CENTROIDS = 32
+CENTROID_GROWTH = 2.5
 SAMPLE_ROWS = 10_000
 TUNING_QUERIES = 200
 RECALL = 0.97
@@ -72,6 +74,11 @@ class MultiIndex:
         return seen
 
 
+def centroid_count(rows: int) -> int:
+    """Centroids of either half for a table of that many vectors."""
+    return max(CENTROIDS, round(CENTROID_GROWTH * rows**0.25))
+
+
 def _centroids(rows: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     rows = np.unique(rows, axis=0)
     centres = rows[np.random.default_rng(0).permutation(len(rows))[:count]]
@@ -109,9 +116,8 @@ def _matrix(column) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _top(ids: np.ndarray, vectors: np.ndarray, query_id, query: np.ndarray, rough: np.ndarray, k: int):
-    """The best ``k`` by exact product, ties to the smaller id; ``rough`` may be off in the last digits."""
-    use = np.flatnonzero(ids != query_id)
+def _top(use: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, rough: np.ndarray, k: int):
+    """The best ``k`` of the rows ``use`` by exact product, ties to the smaller id; ``rough`` may be off in the last digits."""
     if len(use) > k:
         least = np.partition(rough[use], len(use) - k)[len(use) - k]
         use = use[rough[use] >= least - 1e-9 * (1 + abs(least))]
@@ -123,19 +129,26 @@ def _top(ids: np.ndarray, vectors: np.ndarray, query_id, query: np.ndarray, roug
 
 def _search(k: int):
     def run(entries, queries):
-        ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"])
+        entries = entries.sort_by("second")
+        rows, ids, vectors = entries["row"].to_numpy(), entries["vec_id"].to_numpy(), _matrix(entries["vector"])
         second = entries["second"].to_numpy()
-        asked, points = queries["query_id"].to_numpy(), _matrix(queries["point"])
-        cells = queries["cells"].to_pylist()
+        cells, starts = np.unique(second, return_index=True)
+        ends = [*starts[1:], len(second)]
+        asked, query_ids, points = queries["asked"].to_numpy(), queries["query_id"].to_numpy(), _matrix(queries["point"])
         found = []
         for at in range(0, len(asked) if len(ids) else 0, 256):
-            rough = points[at : at + 256] @ vectors.T
-            for i in range(at, min(at + 256, len(asked))):
-                here = np.flatnonzero(np.frombuffer(cells[i], bool)[second])
-                best, score = _top(ids[here], vectors[here], asked[i], points[i], rough[i - at, here], k)
-                found.append((np.full(len(best), asked[i]), best, score))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+            some = points[at : at + 256]
+            seen = np.array([np.frombuffer(c, bool) for c in queries["cells"].slice(at, 256).to_pylist()])
+            rough = np.empty((len(some), len(ids)))
+            for cell, start, end in zip(cells, starts, ends):
+                here = np.flatnonzero(seen[:, cell])
+                rough[here, start:end] = some[here] @ vectors[start:end].T
+            for i, point in enumerate(some):
+                use = np.flatnonzero(seen[i, second] & (rows != asked[at + i]))
+                best, score = _top(use, ids, vectors, point, rough[i], k)
+                found.append((np.full(len(best), asked[at + i]), np.full(len(best), query_ids[at + i]), best, score))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
+        return pa.table([pa.array(c) for c in columns], ["asked", "query_id", "vec_id", "score"])
 
     return run
 
@@ -145,8 +158,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, sample
 
     ``vectors`` has ``vec_id`` and ``embedding`` (an array of numbers);
     ``is_query`` is a condition on ``vec_id``. Nearness is the inner product in
-    double precision, ties go to the smaller id, and a query never finds rows
-    with its own id. Vectors that are NULL, zero, of another length than most,
+    double precision, ties go to the smaller id, and a query never finds its own
+    row. Rows that share an id are separate rows, each with its own answer if
+    it is a query. Vectors that are NULL, zero, of another length than most,
     or hold a NULL or non-finite number take no part, nor do NULL ids.
     """
     spark = vectors.sparkSession
@@ -162,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, sample
         return spark.createDataFrame([], empty)
     rows = rows.where(F.size("vector") == sizes["n"])
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()
-    index = spark.sparkContext.broadcast(fit_index(_matrix(drawn["vector"]), k=k))
+    index = spark.sparkContext.broadcast(fit_index(_matrix(drawn["vector"]), centroid_count(sizes["count"]), k))
 
     def place(batches):
         for batch in batches:
@@ -176,32 +190,36 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, sample
                 some = batch.slice(at, QUERY_BLOCK)
                 seen = np.array([index.value.visited(q) for q in _matrix(some.column("vector"))])
                 row, first = np.nonzero(seen.any(axis=2))
+                asked, ids, points = (some.column(c).take(pa.array(row)) for c in ("row", "vec_id", "vector"))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("vec_id").take(pa.array(row)), some.column("vector").take(pa.array(row)),
-                     pa.array(first), pa.array([seen[r, f].tobytes() for r, f in zip(row, first)], pa.binary())],
-                    ["query_id", "point", "first", "cells"],
+                    [asked, ids, points, pa.array(first), pa.array([seen[r, f].tobytes() for r, f in zip(row, first)], pa.binary())],
+                    ["asked", "query_id", "point", "first", "cells"],
                 )
 
     entries = rows.mapInArrow(place, "vec_id long, vector array<double>, first long, second long")
-    entries = tables.store(entries, "vectors")
-    queries = rows.where(is_query).mapInArrow(visit, "query_id long, point array<double>, first long, cells binary")
+    # Row numbers are settled once the table is written.
+    entries = tables.store(entries.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    queries = entries.where(is_query).select("row", "vec_id", "vector").mapInArrow(
+        visit, "asked long, query_id long, point array<double>, first long, cells binary"
+    )
     blocks = F.lit(max(1, -(-entries.where(is_query).count() // QUERY_ROWS)))
     # One row for each centroid of the first half.
     parts = F.broadcast(entries.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    part = F.pmod(F.xxhash64("row"), F.col("parts"))
     block = F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = entries.join(parts, "first").withColumn("block", block).select(
-        "vec_id", "vector", "second", F.concat_ws("-", "first", part, "block").alias("home")
+        "row", "vec_id", "vector", "second", F.concat_ws("-", "first", part, "block").alias("home")
     )
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     asked = queries.join(parts, "first").withColumn("part", part).select(
-        "query_id", "point", "cells", F.concat_ws("-", "first", "part", F.pmod(F.xxhash64("query_id"), blocks)).alias("visited")
+        "asked", "query_id", "point", "cells",
+        F.concat_ws("-", "first", "part", F.pmod(F.xxhash64("asked"), blocks)).alias("visited"),
     )
     found = (
         dealt.groupBy("home").cogroup(asked.groupBy("visited"))
-        .applyInArrow(_search(k), "query_id long, vec_id long, score double")
+        .applyInArrow(_search(k), "asked long, query_id long, vec_id long, score double")
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -42,6 +42,17 @@ def test_odd_vectors_take_no_part(spark):
     assert search(spark, odd[:3]) == {} and search(spark, []) == {}
 
 
+def test_rows_with_one_id_find_each_other(spark):
+    rows = [(5, [1.0, 0.0], 0), (5, [1.0, 0.5], 0), (6, [0.5, 0.0], 0)]
+    found = search(spark, rows)[5]
+    assert sorted(found) == [(1, 5, 1.0), (1, 5, 1.0), (2, 6, 0.5), (2, 6, 0.5)]
+
+
+def test_cells_grow_with_the_table():
+    counts = [neighbours.centroid_count(10**n) for n in (2, 4, 6, 8)]
+    assert counts == [32, 32, 79, 250]
+
+
 def test_queries_come_in_blocks(spark, monkeypatch):
     whole = neighbours._search
 
