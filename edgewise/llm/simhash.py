@@ -5,17 +5,15 @@ the text's word shingles. Two texts are linked if their fingerprints differ in
 at most a few bits, and linked texts form components.
 
 Distinct fingerprints are compared with exclusive-or and bit counts in numpy.
-They lie in tiles by the bit counts of their four 16-bit quarters. Fingerprints
-cannot be closer than their bit counts are apart, so only neighbouring tiles
-meet. Tiles are cut into parts of bounded size, and what reaches a part streams
+They lie in tiles by the bit counts of their eight bytes. Fingerprints cannot be
+closer than their bit counts are apart, so only neighbouring tiles meet. Large
+tiles are cut into parts of bounded size, and what reaches a part streams
 past it. Each comparison reports a spanning forest of the links it found, not
 every pair, so a crowd of close fingerprints stays linear in size.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,12 +23,13 @@ from pyspark.sql import functions as F
 from edgewise.llm import tables
 from edgewise.llm.text import pieces
 from edgewise.operators.components import connected_components
+from edgewise.session import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 PART_ROWS = 16_384
 _SEED = 42
-_CELLS = 1 << 22
+_CELLS = 1 << 32
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -71,10 +70,6 @@ def _fingerprints(size: int):
     return run
 
 
-def _bits(column: str, first: int):
-    return F.bit_count(F.shiftrightunsigned(F.col(column), first).bitwiseAND(F.lit(0xFFFF)))
-
-
 def _forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes the smallest node that the links a-b join it to."""
     label = np.arange(size)
@@ -128,25 +123,34 @@ def _compare(distance: int):
     return run
 
 
+def _steps(places: int, length: int) -> list[tuple[int, ...]]:
+    """All ways to change ``places`` counts by ``length`` in all, at most."""
+    if not places:
+        return [()]
+    return [(d, *rest) for d in range(-length, length + 1) for rest in _steps(places - 1, length - abs(d))]
+
+
 def close_fingerprints(prints: DataFrame, distance: int, part_rows: int = PART_ROWS) -> DataFrame:
     """Links ``src, dst`` that join all fingerprints (column ``print``, distinct) at most ``distance`` bits apart."""
-    quarters = [_bits("print", first) for first in (48, 32, 16, 0)]
-    cell = sum((q * (1 << shift) for q, shift in zip(quarters, (15, 10, 5, 0))), F.lit(0))
-    placed = prints.select("print", cell.cast("long").alias("cell"), *[q.alias(f"q{i}") for i, q in enumerate(quarters)])
-    # At most 17**4 tiles.
-    parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts"))
-    own = F.pmod(F.xxhash64("print"), F.col("parts"))
-    placed = placed.join(F.broadcast(parts), "cell").withColumn("part", own)
-    steps = [s for s in product(range(-distance, distance + 1), repeat=4) if sum(map(abs, s)) <= distance and s >= (0,) * 4]
-    moves = F.array(*[F.struct(*[F.lit(d).alias(f"d{i}") for i, d in enumerate(s)]) for s in steps])
-    visits = placed.withColumn("to", F.explode(moves))
-    for i in range(4):
-        visits = visits.where((F.col(f"q{i}") + F.col(f"to.d{i}")).between(0, 16))
-    shift = sum((F.col(f"to.d{i}") * (1 << s) for i, s in enumerate((15, 10, 5, 0))), F.lit(0))
-    there = parts.select(F.col("cell").alias("target"), F.col("parts").alias("target_parts"))
+    # A tile's number holds each byte's bit count, 0 to 8, in four bits.
+    counts = [F.bit_count(F.shiftrightunsigned("print", 8 * i).bitwiseAND(F.lit(0xFF))) for i in range(8)]
+    cell = sum((c.cast("long") * (1 << 4 * i) for i, c in enumerate(counts)), F.lit(0))
+    placed = prints.select("print", cell.alias("cell"), F.array(*counts).alias("counts"))
+    split = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts")).where("parts > 1")
+    split = broadcast_if_small(tables.store(split, "tiles"))
+    parts = F.coalesce("parts", F.lit(1))
+    placed = placed.join(split, "cell", "left").withColumn("part", F.pmod(F.xxhash64("print"), parts)).drop("parts")
+    moves = F.array(*[
+        F.struct(F.array(*map(F.lit, step)).alias("by"), F.lit(sum(d * (1 << 4 * i) for i, d in enumerate(step))).alias("cells"))
+        for step in _steps(8, distance) if step >= (0,) * 8
+    ])
+    visits = placed.withColumn("to", F.explode(moves)).where(
+        F.forall(F.zip_with("counts", "to.by", lambda c, d: c + d), lambda c: c.between(0, 8))
+    )
+    there = split.select(F.col("cell").alias("target"), "parts")
     visits = (
-        visits.withColumn("target", F.col("cell") + shift).join(F.broadcast(there), "target")
-        .withColumn("target_part", F.explode(F.sequence(F.lit(0), F.col("target_parts").cast("int") - 1)))
+        visits.withColumn("target", F.col("cell") + F.col("to.cells")).join(there, "target", "left")
+        .withColumn("target_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .where((F.col("target") != F.col("cell")) | (F.col("target_part") > F.col("part")))
         .select((F.col("target_part") * _CELLS + F.col("target")).alias("tile"), F.lit(True).alias("visits"), "print")
     )
