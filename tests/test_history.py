@@ -3,8 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from edgewise.operators import history as H
+from edgewise.operators.catalog import unaccessed_catalog_tables
 from edgewise.sources.tables import load_warehouse
-from helpers import access, history_df
+from helpers import access, catalog_df, entity, history_df
 
 
 def close(estimate, exact):
@@ -25,6 +26,25 @@ def test_distinct_estimates_lie_within_five_percent(spark, data_dir):
     assert all(close(r.approx_queries, exact[r.object_name].queries) for r in readers)
 
 
+def test_edges_per_database_and_most_read_objects(spark):
+    rows = [access("PRD_RAW.S.HUB", f"PRD_INT.S.T{i % 50}") for i in range(150)]
+    rows += [access(f"PRD_INT.S.T{i}", "PRD_PDT.S.R") for i in range(49)] + [access(None, "PRD_RAW.S.HUB")]
+    history = history_df(spark, rows)
+    edges = {r.database: r.approx_edges for r in H.approx_edges_per_database(history).collect()}
+    assert set(edges) == {"PRD_RAW", "PRD_INT"} and close(edges["PRD_RAW"], 50) and close(edges["PRD_INT"], 49)
+    assert [tuple(r) for r in H.approx_top_sources(history).collect()] == [("PRD_RAW.S.HUB", 150.0)]
+
+
+def test_tables_that_no_query_touched(spark):
+    def table(guid, name, kind="snowflake_table"):
+        return entity(guid, kind, f"snowflake://h/databases/D/schemas/S/tables/{name}")
+
+    catalog = catalog_df(spark, [table("a", "READ"), table("b", "written"), table("c", "IDLE"), table("c", "IDLE"),
+                                 table("d", "VIEW", "snowflake_view")])
+    history = history_df(spark, [access("D.S.READ", 'D.S."written"')])
+    assert [r.guid for r in unaccessed_catalog_tables(catalog, history, "h").collect()] == ["c"]
+
+
 def test_outdated_objects(spark):
     day = lambda d: dt.datetime(2026, 10, d)
     rows = [
