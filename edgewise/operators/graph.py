@@ -5,7 +5,7 @@ edge, domain ignored and NULL equal to NULL. They get dense 64-bit ids in
 (database, schema, name) order, NULL first, so "smallest member" is simply the
 smallest id and every later join is on longs.
 
-Each multi-hop operator is a breadth-first iteration of joins. Every round's
+Most multi-hop operators are breadth-first iterations of joins. Every round's
 result is checkpointed to the shared checkpoint folder, which keeps plans
 short and lets a lost executor be recomputed from the last round instead of
 from the raw tables.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions import rules
 from edgewise.operators.components import connected_components
+from edgewise.operators.walks import walk_together
 from edgewise.session import broadcast_if_small, fits_broadcast, materialize
 
 _OBJ = ("database", "schema", "name")
@@ -106,12 +107,12 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     one. ``hops`` is the length of the shortest path; an origin never reaches
     itself.
 
-    Each round expands only the newest frontier, then removes pairs already
-    reached. The rounds' results are kept as separate checkpointed tables, so
-    no round rewrites what earlier rounds found. The link table is broadcast
-    when it is measured to be small, which keeps a hub's frontier from being
-    shuffled onto one task by the expansion join. When every node is an
-    origin, each frontier is partitioned by origin, so all candidates of one
+    Links that are measured to be small go to every task, which then walks many
+    origins at once without any shuffle of what it finds. Larger ones take a
+    round of joins for each hop: it expands only the newest frontier, then
+    removes pairs already reached. The rounds' results are kept as separate
+    tables, so no round rewrites what earlier rounds found. When every node is
+    an origin, each frontier is partitioned by origin, so all candidates of one
     origin meet in one task and the map-side part of the deduplication removes
     every repeat before the shuffle; with a few origins that would starve the
     other tasks, so their frontiers keep the (origin, node) partitioning.
@@ -123,8 +124,9 @@ def reach(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
 
 
 def _walk(first: DataFrame, links: DataFrame, by_origin: bool = False, origin_is_node: bool = True) -> DataFrame:
-    """The rounds behind :func:`reach`, from the ``(origin, node)`` pairs that count as one hop."""
-    step_links = broadcast_if_small(links)
+    """The search behind :func:`reach`, from the ``(origin, node)`` pairs that count as one hop."""
+    if fits_broadcast(links):
+        return walk_together(first, links, origin_is_node)
     returns = F.col("origin") == F.col("node") if origin_is_node else F.lit(False)
 
     def spread(df: DataFrame) -> DataFrame:
@@ -136,8 +138,8 @@ def _walk(first: DataFrame, links: DataFrame, by_origin: bool = False, origin_is
     while True:
         seen = reduce(DataFrame.unionByName, [lv.select("origin", "node") for lv in levels])
         step = (
-            frontier.join(step_links, frontier["node"] == step_links["src"], "inner")
-            .select(frontier["origin"], step_links["dst"].alias("node"))
+            frontier.join(links, frontier["node"] == links["src"], "inner")
+            .select(frontier["origin"], links["dst"].alias("node"))
             .where(~returns)
             .distinct()
             .join(seen, ["origin", "node"], "left_anti")
