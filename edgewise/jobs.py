@@ -391,6 +391,11 @@ def choke_points(spark: SparkSession, root: str) -> DataFrame:
     return structure.choke_points(_rows(spark, root))
 
 
+def fragile_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links that alone hold two parts of the lineage together."""
+    return structure.fragile_links(_rows(spark, root))
+
+
 def lineage_outline(spark: SparkSession, root: str) -> DataFrame:
     """The lineage without the links that longer paths explain."""
     return structure.lineage_outline(_rows(spark, root))

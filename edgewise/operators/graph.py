@@ -229,7 +229,7 @@ def downstream_reach_counts(edges: DataFrame) -> DataFrame:
     return g.objects.join(counts, "id").select(*_OBJ, F.col("reach").cast("bigint"))
 
 
-def _undirected(links: DataFrame) -> DataFrame:
+def undirected(links: DataFrame) -> DataFrame:
     return links.unionByName(_reversed(links)).distinct()
 
 
@@ -422,7 +422,7 @@ def storage_provenance(edges: DataFrame) -> DataFrame:
 def top_hub_objects(edges: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` objects with the most distinct direct neighbours, upstream and downstream together."""
     g = lineage_graph(edges)
-    degree = _undirected(g.links).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
+    degree = undirected(g.links).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
     ranked = (
         g.objects.join(degree, "id", "left")
         .select("id", *_OBJ, F.coalesce("neighbours", F.lit(0)).alias("neighbours"))
