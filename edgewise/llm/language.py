@@ -27,6 +27,7 @@ FEATURE_BITS = 12
 SAMPLE_PER_LANGUAGE = 500
 HOLD_OUT_FOLDS, HELD_OUT = 3, 1
 UNDETERMINED = "und"
+_DRAWS = 64
 # Families by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "nb", "nn", "is", "af", "lb", "yi"),
@@ -78,13 +79,20 @@ def triples(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), row, np.bincount(row, minlength=rows)
 
 
-def _shares(texts: list[str]) -> np.ndarray:
-    out = np.zeros((len(texts), 1 << FEATURE_BITS), np.float32)
-    for i, text in enumerate(texts):
-        bucket, _, size = triples(pa.array([text]))
-        if size[0]:
-            out[i] = np.bincount(bucket, minlength=out.shape[1]) / size[0]
-    return out
+def shares(text: str) -> np.ndarray:
+    """The features of one text."""
+    bucket, _, size = triples(pa.array([text]))
+    return (np.bincount(bucket, minlength=1 << FEATURE_BITS) / max(1, size[0])).astype(np.float32)
+
+
+def _sample_shares(batches):
+    """Features in place of texts, so that a sampled row has the same size however long its text is."""
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            found = [shares(text).tobytes() for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("lang"), pa.array(found, pa.binary())], ["doc_id", "lang", "shares"]
+            )
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, rounds: int = 40, cost: float = 1e-6) -> tuple[np.ndarray, float]:
@@ -112,8 +120,9 @@ def _machines(x: np.ndarray, names: np.ndarray) -> list[Machine]:
     return found
 
 
-def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
-    x, language = _shares(texts), np.array(languages, dtype=object)
+def fit_languages(x: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Fit to one row of :func:`shares` for each entry of ``languages``."""
+    language = np.array(languages, dtype=object)
     family = np.array([_FAMILY.get(name, name) for name in languages], dtype=object)
     members = {f: sorted(set(language[family == f])) for f in sorted(set(family))}
     return LanguageModel(
@@ -160,15 +169,20 @@ def predict(model: LanguageModel, column) -> tuple[list[str], np.ndarray]:
 
 
 def learn_languages(docs: DataFrame, may_learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit to at most ``per_language`` documents of each language, drawn by a hash of their id."""
+    """Fit to at most ``per_language`` documents of each language, drawn by a hash of their id; equal rows count once."""
     known = docs.where(may_learn).where("lang is not null and octet_length(text) > 0")
-    draw = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    picked = (
-        known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
-        .withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language).select("doc_id")
-    )
-    sample = known.join(F.broadcast(picked), "doc_id").select("text", "lang").orderBy("lang", "doc_id").toPandas()
-    return fit_languages(sample["text"].tolist(), sample["lang"].tolist())
+    known = known.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))).withColumn("text_id", F.xxhash64("text"))
+    key = ["doc_id", "lang", "text_id"]
+    picked = known.select(*key).distinct().withColumn("draw", F.xxhash64("doc_id"))
+    # The first round deals each language to many tasks, so the second gets a bounded number of rows.
+    for group in (["lang", F.pmod("draw", F.lit(_DRAWS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "doc_id", "text_id"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    sample = known.join(F.broadcast(picked.select(*key)), key).select("doc_id", "lang", "text")
+    rows = sample.mapInArrow(_sample_shares, "doc_id long, lang string, shares binary").distinct()
+    rows = rows.orderBy("lang", "doc_id", "shares").toPandas()
+    x = np.frombuffer(b"".join(rows["shares"]), np.float32).reshape(len(rows), 1 << FEATURE_BITS)
+    return fit_languages(x, rows["lang"].tolist())
 
 
 def identify_languages(docs: DataFrame, may_learn: Column) -> DataFrame:

@@ -116,3 +116,19 @@ def test_languages_of_held_out_rows(spark):
     assert [got[i].lang_pred for i in (900, 901, 902, 904)] == ["und", "und", "und", "fr"]
     assert got[903].lang_pred in letters and all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in language.identify_languages(docs, F.lit(False)).collect()} == {"und"}
+
+
+def test_language_sample_counts_equal_rows_once_and_stays_within_its_size(spark):
+    rows = [(i, f"the {i} house and the garden", "en") for i in range(30)] + [(1, "la maison et le jardin", "fr")] * 50
+    rows += [(None, "une maison", "fr"), (2, None, "fr"), (3, "", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sizes = {}
+
+    def remember(x, languages):
+        sizes.update({name: languages.count(name) for name in languages})
+        return len(x)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "fit_languages", remember)
+        assert language.learn_languages(docs, F.lit(True), per_language=10) == 12
+    assert sizes == {"en": 10, "fr": 2}
