@@ -1,3 +1,4 @@
+import re
 from collections import deque
 
 import pytest
@@ -133,3 +134,8 @@ def test_cycles_match_mutual_reachability_on_random_graphs(spark):
                 want[n] = (min(group), len(group))
         got = {r["name"]: (r["group_name"], r["group_size"]) for r in G.lineage_cycles(e).collect()}
         assert got == want
+
+
+def test_reach_counts_broadcast_no_pairs(spark):
+    plan = G.downstream_reach_counts(edges(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastExchange[^\n]*\n[^\n]*Project \[origin#\d+L, node#\d+L\]", plan)
