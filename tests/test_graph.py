@@ -139,3 +139,14 @@ def test_cycles_match_mutual_reachability_on_random_graphs(spark):
 def test_reach_counts_broadcast_no_pairs(spark):
     plan = G.downstream_reach_counts(edges(spark))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastExchange[^\n]*\n[^\n]*Project \[origin#\d+L, node#\d+L\]", plan)
+
+
+def test_names_are_attached_before_pairs_become_rows(spark, monkeypatch):
+    """Links fit the tasks but names are too many to broadcast: pairs are still never shuffled."""
+    monkeypatch.setattr(session, "BROADCAST_BYTE_LIMIT", 1)
+    monkeypatch.setattr(session, "PACKED_LINKS_LIMIT", 1 << 20)
+    closure = G.lineage_closure(edges(spark))
+    plan = closure._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find("Generate explode") < plan.find("Exchange")
+    got = {(KEY[r[0:3]], KEY[r[3:6]]): r[6] for r in closure.collect()}
+    assert got == {(s, t): d for s in OBJ for t, d in bfs(s, adjacency()).items()}
