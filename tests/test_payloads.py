@@ -59,3 +59,13 @@ def test_ordered_edges_are_sorted(spark):
     rows = [(d, s, n) + ("x",) * 7 for d in ("B", "a", "A") for s in ("2", "10") for n in ("é", "z", "Z")]
     edges = spark.createDataFrame(rows[::-1], ", ".join(f"{c} string" for c in EDGE_COLUMNS)).repartition(5)
     assert [tuple(r[:3]) for r in order_edges(edges).collect()] == sorted(r[:3] for r in rows)
+
+
+def test_tasks_hold_one_batch_at_a_time(spark):
+    out = payloads.process_payloads(processes(spark, 23), batch_size=5)
+    assert "ObjectHashAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+    for row in out.collect():
+        entities = json.loads(row.payload)["entities"]
+        assert row.entity_count == len(entities) and [e["attributes"]["qualifiedName"] for e in entities] == sorted(
+            e["attributes"]["qualifiedName"] for e in entities
+        )
