@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,10 +119,25 @@ def objects_read_together(history: DataFrame, least: int = 5) -> DataFrame:
     """Sets of two or more objects, of any size, that at least ``least`` queries read together.
 
     Returns ``objects`` in code-point order and the number of such ``queries``.
+    Pairs are counted first. Each round then widens the sets that enough
+    queries share by one object, so a rare set is never followed further.
     """
-    reads = history.where("source_object_name is not null").groupBy("query_id").agg(F.collect_set("source_object_name").alias("items"))
-    reads = materialize(reads.select("items").where("size(items) >= 2"))
-    # Half a query less than the limit, so that rounding cannot move it.
-    support = min(1.0, (least - 0.5) / max(reads.count(), 1))
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(reads).freqItemsets
-    return found.where(f"size(items) >= 2 and freq >= {least}").select(F.array_sort("items").alias("objects"), F.col("freq").alias("queries"))
+    reads = history.where("source_object_name is not null").groupBy("query_id").agg(
+        F.array_sort(F.collect_set("source_object_name")).alias("items")
+    )
+    # Queries that read the same objects are followed as one.
+    alike = reads.where("size(items) >= 2").groupBy("items").agg(F.count(F.lit(1)).alias("queries"))
+    alike = materialize(alike.withColumn("read", F.monotonically_increasing_id()))
+    sets = alike.select("read", "queries", "items", F.posexplode("items").alias("at", "item")).select(
+        "read", "queries", F.array("item").alias("start"),
+        F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("last"),
+    )
+    found = []
+    while not found or not found[-1].isEmpty():
+        counts = sets.groupBy("start", "last").agg(F.sum("queries").alias("queries"))
+        found.append(materialize(counts.where(F.col("queries") >= least)))
+        held = materialize(sets.join(found[-1], ["start", "last"], "left_semi"))
+        sets = held.join(held.select("read", "start", F.col("last").alias("next")), ["read", "start"]).where("last < next").select(
+            "read", "queries", F.concat("start", F.array("last")).alias("start"), F.col("next").alias("last")
+        )
+    return reduce(DataFrame.unionByName, found).select(F.concat("start", F.array("last")).alias("objects"), "queries")

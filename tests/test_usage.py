@@ -72,3 +72,11 @@ def test_sets_read_together_match_counting_all_sets(spark):
     assert len({len(r.objects) for r in got}) > 2
     assert U.objects_read_together(history_df(spark, rows[:6])).count() == 0
     assert U.objects_read_together(history_df(spark, [])).count() == 0
+
+
+def test_sets_read_together_come_from_joins_that_can_spill(spark):
+    """Trees of sets in memory would grow with the history."""
+    rows = [access(n, None, f"q{i}") for i in range(5) for n in "ab"]
+    got = U.objects_read_together(history_df(spark, rows))
+    assert [tuple(r) for r in got.collect()] == [(["a", "b"], 5)]
+    assert "ExistingRDD" not in got._jdf.queryExecution().toString()
