@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from edgewise.functions import rules
 
+PROCESS_NAME_START = "Snowflake custom ingestion from "
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -85,7 +87,7 @@ def display_name(database, schema, name) -> Column:
 
 def process_name(source_display: Column, target_display: Column) -> Column:
     return F.concat(
-        F.lit("Snowflake custom ingestion from "), source_display, F.lit(" to "), target_display
+        F.lit(PROCESS_NAME_START), source_display, F.lit(" to "), target_display
     )
 
 

@@ -75,14 +75,15 @@ def process_names(edges: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFra
 
     Edges that differ only in stage URL or dependency type give one row.
     """
-    return (
-        with_endpoint_names(edges, host)
-        .select(
-            F.col("src_qualified_name").alias("source_qualified_name"),
-            F.col("dst_qualified_name").alias("target_qualified_name"),
-            "process_qualified_name",
-            "process_name",
-            "process_type",
-        )
-        .distinct()
+    named = with_endpoint_names(edges, host)
+    # All names begin alike. Left out while rows are compared, these beginnings take no memory there.
+    beginnings = {"src_qualified_name": f"snowflake://{host}/", "dst_qualified_name": f"snowflake://{host}/", "process_name": N.PROCESS_NAME_START}
+    rests = [F.substr(c, F.lit(len(start) + 1)).alias(c) for c, start in beginnings.items()]
+    source, target, name = (F.concat(F.lit(start), c) for c, start in beginnings.items())
+    return named.select(*rests, "process_type").distinct().select(
+        source.alias("source_qualified_name"),
+        target.alias("target_qualified_name"),
+        N.process_qualified_name(source, target).alias("process_qualified_name"),
+        name.alias("process_name"),
+        "process_type",
     )

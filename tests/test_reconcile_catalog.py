@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise import jobs
 from edgewise.operators import catalog as C
 from edgewise.operators import reconcile as R
 from edgewise.plans import payloads, purge
@@ -186,3 +187,10 @@ def test_dangling_process_links_by_guid_by_name_and_incomplete(spark):
         ],
         key=repr,
     )
+
+
+@pytest.mark.parametrize("job", [jobs.process_names])
+def test_long_names_are_not_moved_between_tasks(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not any("process_qualified_name" in line for line in moves)
