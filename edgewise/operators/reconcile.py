@@ -46,57 +46,82 @@ def keyed_guids(catalog: DataFrame, prefix: str | None = None) -> DataFrame:
     return keyed.groupBy("type_name", "qualified_name").agg(F.min("guid").alias("guid"))
 
 
-def process_candidates(edges: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """One row per process key the edges name, with both endpoints' names.
+ENDPOINT_COLUMNS = (
+    "referenced_database", "referenced_schema", "referenced_object_name", "referenced_object_domain",
+    "referencing_database", "referencing_schema", "referencing_object_name", "referencing_object_domain",
+)
+
+
+def _look_up(edges: DataFrame, entities: DataFrame, kind: Column, name: Column, found: str) -> DataFrame:
+    """Edges with ``found``, a struct of the catalog guid of the entity they name; NULL if there is none.
+
+    The long name is worked out where rows are compared and never becomes a
+    column, so only the edges' short columns are moved. The hash, compared
+    first, keeps sorting from working out names again and again.
+    """
+    keys = entities.select(F.struct("guid").alias(found), F.col("type_name").alias("_kind"), F.col("qualified_name").alias("_name"))
+    same = [F.xxhash64(kind, name) == F.xxhash64("_kind", "_name"), kind == F.col("_kind"), name == F.col("_name")]
+    return edges.join(keys, same, "left").drop("_kind", "_name")
+
+
+def with_catalog_state(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Edges with the ``source``, ``target`` and ``process`` that the catalog holds for them, each NULL or a struct of its guid."""
+    objects = keyed_guids(catalog, object_prefix(host))
+    names = []
+    for found, columns in (("source", ENDPOINT_COLUMNS[:4]), ("target", ENDPOINT_COLUMNS[4:])):
+        names.append(N.qualified_name(*columns, host))
+        edges = _look_up(edges, objects, N.type_name(columns[3]), names[-1], found)
+    kind = N.process_type(ENDPOINT_COLUMNS[3], ENDPOINT_COLUMNS[7])
+    return _look_up(edges, keyed_guids(catalog, process_prefix(host)), kind, N.process_qualified_name(*names), "process")
+
+
+def _status() -> Column:
+    """The first outcome that holds for a row of :func:`with_catalog_state`."""
+    return (
+        F.when(F.col("source").isNull(), "missing_source")
+        .when(F.col("target").isNull(), "missing_target")
+        .when(F.col("process").isNotNull(), "exists")
+        .otherwise("new")
+        .alias("status")
+    )
+
+
+def _linked(found: DataFrame, host: str) -> DataFrame:
+    """One row per process of the edges whose source and target the catalog holds, with the endpoints' names and guids.
 
     Grouping on the process key removes the edges that differ only in URL or
     dependency type; the representative is the smallest, so reruns agree.
     """
-    named = with_endpoint_names(edges, host)
-    detail = F.struct(
-        "src_type_name",
-        "src_qualified_name",
-        F.col("referenced_object_name").alias("src_name"),
-        "dst_type_name",
-        "dst_qualified_name",
-        F.col("referencing_object_name").alias("dst_name"),
-        "process_name",
+    first = ["referenced_object_name", "referencing_object_name"]
+    edge = F.struct(*first, *[c for c in ENDPOINT_COLUMNS if c not in first], "source", "target")
+    key = N.process_qualified_name(N.qualified_name(*ENDPOINT_COLUMNS[:4], host), N.qualified_name(*ENDPOINT_COLUMNS[4:], host))
+    one = (
+        found.where("source is not null and target is not null")
+        .groupBy(N.process_type(ENDPOINT_COLUMNS[3], ENDPOINT_COLUMNS[7]).alias("type"), key.alias("key"))
+        .agg(F.min(edge).alias("edge"))
+        .select("edge.*")
     )
-    return (
-        named.groupBy("process_type", "process_qualified_name")
-        .agg(F.min(detail).alias("d"), F.count(F.lit(1)).alias("edges"))
-        .select("process_type", "process_qualified_name", "d.*", "edges")
+    return with_endpoint_names(one, host).select(
+        "process_type", "process_qualified_name", "process_name",
+        "src_type_name", "src_qualified_name", F.col("referenced_object_name").alias("src_name"),
+        "dst_type_name", "dst_qualified_name", F.col("referencing_object_name").alias("dst_name"),
+        F.col("source.guid").alias("src_guid"), F.col("target.guid").alias("dst_guid"),
     )
 
 
 def linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Processes whose source and target both exist in the catalog, with the endpoints' guids."""
-    guids = keyed_guids(catalog, object_prefix(host))
-    src = guids.select(
-        F.col("type_name").alias("src_type_name"),
-        F.col("qualified_name").alias("src_qualified_name"),
-        F.col("guid").alias("src_guid"),
-    )
-    dst = guids.select(
-        F.col("type_name").alias("dst_type_name"),
-        F.col("qualified_name").alias("dst_qualified_name"),
-        F.col("guid").alias("dst_guid"),
-    )
-    return (
-        process_candidates(edges, host)
-        .join(src, ["src_type_name", "src_qualified_name"], "inner")
-        .join(dst, ["dst_type_name", "dst_qualified_name"], "inner")
-    )
+    return _linked(with_catalog_state(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), host)
+
+
+def new_processes(found: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Linked processes the catalog does not hold yet, from the rows of :func:`with_catalog_state`."""
+    return _linked(found.where("process is null"), host)
 
 
 def new_linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Linked processes the catalog does not hold yet."""
-    existing = catalog_keys(catalog, process_prefix(host)).select(
-        F.col("type_name").alias("process_type"), F.col("qualified_name").alias("process_qualified_name")
-    )
-    return linked_processes(edges, catalog, host).join(
-        existing, ["process_type", "process_qualified_name"], "left_anti"
-    )
+    return new_processes(with_catalog_state(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), host)
 
 
 def _entity_ref(side: str, created: str) -> Column:
@@ -169,47 +194,20 @@ def _flag(df: DataFrame, keys: DataFrame, left: tuple[str, str], flag: str) -> D
     return df.join(marks, list(left), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-_PROCESS_KEY = (
-    "src_type_name", "src_qualified_name", "dst_type_name", "dst_qualified_name", "process_type",
-    "process_qualified_name",
-)
-
-
-def _key_status(named: DataFrame, catalog: DataFrame, host: str) -> DataFrame:
-    """One row per (source, target, process) key with its number of edges and first outcome."""
-    keys = named.groupBy(*_PROCESS_KEY).agg(F.count(F.lit(1)).alias("edges"))
-    objects = catalog_keys(catalog, object_prefix(host))
-    processes = catalog_keys(catalog, process_prefix(host))
-    flagged = _flag(keys, objects, ("src_type_name", "src_qualified_name"), "has_source")
-    flagged = _flag(flagged, objects, ("dst_type_name", "dst_qualified_name"), "has_target")
-    flagged = _flag(flagged, processes, ("process_type", "process_qualified_name"), "has_process")
-    status = (
-        F.when(~F.col("has_source"), "missing_source")
-        .when(~F.col("has_target"), "missing_target")
-        .when(F.col("has_process"), "exists")
-        .otherwise("new")
-    )
-    return flagged.select(*_PROCESS_KEY, "edges", status.alias("status"))
+def count_outcomes(found: DataFrame) -> DataFrame:
+    """Rows of :func:`with_catalog_state` per first outcome."""
+    return found.groupBy(_status()).agg(F.count(F.lit(1)).alias("edges"))
 
 
 def reconciliation_report(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Edges counted by their first outcome: ``missing_source``, ``missing_target``, ``exists`` or ``new``.
-
-    The edges are first reduced to one row per (source, target, process) key
-    with an edge count, so the three lookups touch keys, not edges.
-    """
-    status = _key_status(with_endpoint_names(edges, host), catalog, host)
-    return status.groupBy("status").agg(F.sum("edges").cast("bigint").alias("edges"))
+    """Edges counted by their first outcome: ``missing_source``, ``missing_target``, ``exists`` or ``new``."""
+    return count_outcomes(with_catalog_state(edges.select(*ENDPOINT_COLUMNS), catalog, host))
 
 
 def edge_outcomes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Every edge with the process it becomes and its outcome, as :func:`reconciliation_report` counts them."""
-    named = with_endpoint_names(edges, host)
-    status = _key_status(named, catalog, host).select(*[F.col(k).alias(f"k_{k}") for k in _PROCESS_KEY], "status")
-    same = [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in _PROCESS_KEY]
-    return named.join(status, same, "left").select(
-        *EDGE_COLUMNS, "process_type", "process_qualified_name", "status"
-    )
+    found = with_catalog_state(edges.select(*EDGE_COLUMNS), catalog, host).select(*EDGE_COLUMNS, _status())
+    return with_endpoint_names(found, host).select(*EDGE_COLUMNS, "process_type", "process_qualified_name", "status")
 
 
 def missing_endpoints(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:

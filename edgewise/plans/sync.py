@@ -31,11 +31,14 @@ from py4j.protocol import Py4JJavaError
 from edgewise.functions import rules
 from edgewise.operators.edges import focus_edges, lineage_rows, lineage_view
 from edgewise.operators.reconcile import (
+    ENDPOINT_COLUMNS,
     as_catalog_entities,
     as_processes,
+    count_outcomes,
     new_linked_processes,
-    reconciliation_report,
+    new_processes,
     stale_catalog_processes,
+    with_catalog_state,
 )
 from edgewise.operators.storage_entities import new_storage_entities
 from edgewise.operators.validate import LineageValidationError, check_edges, tag_host
@@ -111,8 +114,9 @@ def _append_missing(
 ) -> SyncResult:
     """Steps 3 and 4: plan the processes that the catalog lacks for validated edges, and append them."""
     catalog = read_catalog(spark, catalog_path)
-    linked = materialize(new_linked_processes(edges, catalog, host))
-    report = materialize(reconciliation_report(edges, catalog, host))
+    found = materialize(with_catalog_state(edges.select(*ENDPOINT_COLUMNS), catalog, host))
+    linked = materialize(new_processes(found, host))
+    report = materialize(count_outcomes(found))
     if linked.isEmpty():
         log.info("no new lineage process to publish")
     else:

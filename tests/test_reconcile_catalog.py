@@ -189,7 +189,7 @@ def test_dangling_process_links_by_guid_by_name_and_incomplete(spark):
     )
 
 
-@pytest.mark.parametrize("job", [jobs.process_names])
+@pytest.mark.parametrize("job", [jobs.edge_outcomes, jobs.plan_processes, jobs.process_names])
 def test_long_names_are_not_moved_between_tasks(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
