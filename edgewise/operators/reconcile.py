@@ -64,15 +64,23 @@ def _look_up(edges: DataFrame, entities: DataFrame, kind: Column, name: Column,
     return edges.join(keys, same, "left").drop("_kind", "_name")
 
 
-def with_catalog_state(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Edges with the ``source``, ``target`` and ``process`` that the catalog holds for them, each NULL or a struct of its guid."""
+def with_catalog_ends(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Edges with the ``source`` and ``target`` that the catalog holds for them, each NULL or a struct of its guid."""
     objects = keyed_guids(catalog, object_prefix(host))
-    names = []
     for found, columns in (("source", ENDPOINT_COLUMNS[:4]), ("target", ENDPOINT_COLUMNS[4:])):
-        names.append(N.qualified_name(*columns, host))
-        edges = _look_up(edges, objects, N.type_name(columns[3]), names[-1], found)
-    kind = N.process_type(ENDPOINT_COLUMNS[3], ENDPOINT_COLUMNS[7])
-    return _look_up(edges, keyed_guids(catalog, process_prefix(host)), kind, N.process_qualified_name(*names), "process")
+        edges = _look_up(edges, objects, N.type_name(columns[3]), N.qualified_name(*columns, host), found)
+    return edges
+
+
+def _process_key(host: str) -> tuple[Column, Column]:
+    source, target = (N.qualified_name(*columns, host) for columns in (ENDPOINT_COLUMNS[:4], ENDPOINT_COLUMNS[4:]))
+    return N.process_type(ENDPOINT_COLUMNS[3], ENDPOINT_COLUMNS[7]), N.process_qualified_name(source, target)
+
+
+def with_catalog_state(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """The rows of :func:`with_catalog_ends` with the ``process`` that the catalog holds for each edge, in the same form."""
+    processes = keyed_guids(catalog, process_prefix(host))
+    return _look_up(with_catalog_ends(edges, catalog, host), processes, *_process_key(host), "process")
 
 
 def _status() -> Column:
@@ -87,41 +95,44 @@ def _status() -> Column:
 
 
 def _linked(found: DataFrame, host: str) -> DataFrame:
-    """One row per process of the edges whose source and target the catalog holds, with the endpoints' names and guids.
+    """One row per process of the edges whose two ends the catalog holds, with the ends' names and guids and the number of ``edges``.
 
     Grouping on the process key removes the edges that differ only in URL or
     dependency type; the representative is the smallest, so reruns agree.
     """
     first = ["referenced_object_name", "referencing_object_name"]
     edge = F.struct(*first, *[c for c in ENDPOINT_COLUMNS if c not in first], "source", "target")
-    key = N.process_qualified_name(N.qualified_name(*ENDPOINT_COLUMNS[:4], host), N.qualified_name(*ENDPOINT_COLUMNS[4:], host))
+    kind, name = _process_key(host)
     one = (
         found.where("source is not null and target is not null")
-        .groupBy(N.process_type(ENDPOINT_COLUMNS[3], ENDPOINT_COLUMNS[7]).alias("type"), key.alias("key"))
-        .agg(F.min(edge).alias("edge"))
-        .select("edge.*")
+        .groupBy(kind.alias("kind"), name.alias("key"))
+        .agg(F.min(edge).alias("edge"), F.count(F.lit(1)).alias("edges"))
+        .select("kind", "key", "edge.*", "edges")
     )
     return with_endpoint_names(one, host).select(
-        "process_type", "process_qualified_name", "process_name",
+        F.col("kind").alias("process_type"), F.col("key").alias("process_qualified_name"), "process_name",
         "src_type_name", "src_qualified_name", F.col("referenced_object_name").alias("src_name"),
         "dst_type_name", "dst_qualified_name", F.col("referencing_object_name").alias("dst_name"),
-        F.col("source.guid").alias("src_guid"), F.col("target.guid").alias("dst_guid"),
+        F.col("source.guid").alias("src_guid"), F.col("target.guid").alias("dst_guid"), "edges",
     )
 
 
 def linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Processes whose source and target both exist in the catalog, with the endpoints' guids."""
-    return _linked(with_catalog_state(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), host)
+    return _linked(with_catalog_ends(edges.select(*ENDPOINT_COLUMNS), catalog, host), host)
 
 
-def new_processes(found: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Linked processes the catalog does not hold yet, from the rows of :func:`with_catalog_state`."""
-    return _linked(found.where("process is null"), host)
+def marked_processes(found: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+    """Linked processes from the rows of :func:`with_catalog_ends`, with whether the catalog already ``holds`` each."""
+    existing = catalog_keys(catalog, process_prefix(host)).distinct().toDF("process_type", "process_qualified_name")
+    marked = _linked(found, host).join(existing.withColumn("holds", F.lit(True)), ["process_type", "process_qualified_name"], "left")
+    return marked.withColumn("holds", F.coalesce("holds", F.lit(False)))
 
 
 def new_linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Linked processes the catalog does not hold yet."""
-    return new_processes(with_catalog_state(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), host)
+    existing = catalog_keys(catalog, process_prefix(host)).toDF("process_type", "process_qualified_name")
+    return linked_processes(edges, catalog, host).join(existing, ["process_type", "process_qualified_name"], "left_anti")
 
 
 def _entity_ref(side: str, created: str) -> Column:
@@ -160,7 +171,7 @@ def plan_processes(
     One row per process key, so a rerun against the updated catalog plans nothing.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
-    return as_processes(new_linked_processes(edges, catalog, host), run_ts)
+    return as_processes(new_linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), run_ts)
 
 
 def as_catalog_entities(linked: DataFrame, run_ts: datetime, created_by: str = rules.SYNC_CREATOR) -> DataFrame:
@@ -194,14 +205,19 @@ def _flag(df: DataFrame, keys: DataFrame, left: tuple[str, str], flag: str) -> D
     return df.join(marks, list(left), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def count_outcomes(found: DataFrame) -> DataFrame:
-    """Rows of :func:`with_catalog_state` per first outcome."""
-    return found.groupBy(_status()).agg(F.count(F.lit(1)).alias("edges"))
+def count_outcomes(found: DataFrame, marked: DataFrame) -> DataFrame:
+    """What :func:`reconciliation_report` returns, from edges with their ends and the processes marked from them."""
+    blocked = found.where("source is null or target is null").select(
+        F.when(F.col("source").isNull(), "missing_source").otherwise("missing_target").alias("status"), F.lit(1).alias("edges")
+    )
+    linked = marked.select(F.when(F.col("holds"), "exists").otherwise("new").alias("status"), "edges")
+    return blocked.unionByName(linked).groupBy("status").agg(F.sum("edges").alias("edges"))
 
 
 def reconciliation_report(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Edges counted by their first outcome: ``missing_source``, ``missing_target``, ``exists`` or ``new``."""
-    return count_outcomes(with_catalog_state(edges.select(*ENDPOINT_COLUMNS), catalog, host))
+    found = with_catalog_state(edges.select(*ENDPOINT_COLUMNS), catalog, host)
+    return found.groupBy(_status()).agg(F.count(F.lit(1)).alias("edges"))
 
 
 def edge_outcomes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
@@ -309,7 +325,7 @@ def stale_catalog_processes(edges: DataFrame, catalog: DataFrame, host: str = ru
 def lineage_drift(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Per process: recorded by the catalog only, shown by the warehouse only, or both."""
     current = (
-        linked_processes(edges, catalog, host)
+        linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host)
         .select(F.col("process_type").alias("type_name"), F.col("process_qualified_name").alias("qualified_name"))
         .withColumn("w", F.lit(True))
     )

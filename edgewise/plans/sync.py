@@ -35,10 +35,10 @@ from edgewise.operators.reconcile import (
     as_catalog_entities,
     as_processes,
     count_outcomes,
+    marked_processes,
     new_linked_processes,
-    new_processes,
     stale_catalog_processes,
-    with_catalog_state,
+    with_catalog_ends,
 )
 from edgewise.operators.storage_entities import new_storage_entities
 from edgewise.operators.validate import LineageValidationError, check_edges, tag_host
@@ -114,9 +114,10 @@ def _append_missing(
 ) -> SyncResult:
     """Steps 3 and 4: plan the processes that the catalog lacks for validated edges, and append them."""
     catalog = read_catalog(spark, catalog_path)
-    found = materialize(with_catalog_state(edges.select(*ENDPOINT_COLUMNS), catalog, host))
-    linked = materialize(new_processes(found, host))
-    report = materialize(count_outcomes(found))
+    found = materialize(with_catalog_ends(edges.select(*ENDPOINT_COLUMNS), catalog, host))
+    marked = materialize(marked_processes(found, catalog, host))
+    report = materialize(count_outcomes(found, marked))
+    linked = marked.where("not holds")
     if linked.isEmpty():
         log.info("no new lineage process to publish")
     else:

@@ -94,5 +94,5 @@ def materialize(df: DataFrame) -> DataFrame:
     each join multiplies, so that planning slows down from round to round.
     """
     path = fresh_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
