@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from edgewise.operators import history as H
 from edgewise.operators.catalog import unaccessed_catalog_tables
+from edgewise.plans.outputs import write_access_history
 from edgewise.sources.tables import load_warehouse
-from helpers import access, catalog_df, entity, history_df
+from helpers import access, catalog_df, entity, history_df, rows_of
 
 
 def close(estimate, exact):
@@ -81,3 +82,15 @@ def test_flattening_raw_logs(spark):
     nothing = (None, None, None)
     assert sorted([(r[0], *r[3:]) for r in flat], key=repr) == sorted(
         [("both", *a, *w), ("both", *b, *w), ("read", *a, *nothing), ("write", *nothing, *w)], key=repr)
+
+
+def test_flattened_logs_are_written_compactly(spark, scratch):
+    history = history_df(spark, [access("PRD_A.S.X", "PRD_A.S.Y")])
+    logs = history.selectExpr(
+        "query_id", "query_start_time", "user_name",
+        "array(named_struct('id', source_object_id, 'name', source_object_name, 'domain', source_object_domain)) objects_read",
+        "array(named_struct('id', modified_object_id, 'name', modified_object_name, 'domain', modified_object_domain)) objects_written",
+    )
+    written = write_access_history(logs, f"{scratch}/flat")
+    assert rows_of(written, history.columns) == rows_of(history)
+    assert all(file.endswith(".zstd.parquet") for file in written.inputFiles())
