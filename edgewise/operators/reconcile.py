@@ -64,9 +64,16 @@ def _look_up(edges: DataFrame, entities: DataFrame, kind: Column, name: Column,
     return edges.join(keys, same, "left").drop("_kind", "_name")
 
 
-def with_catalog_ends(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Edges with the ``source`` and ``target`` that the catalog holds for them, each NULL or a struct of its guid."""
+def with_catalog_ends(
+    edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST, guids: bool = True
+) -> DataFrame:
+    """Edges with the ``source`` and ``target`` that the catalog holds for them, each NULL or a struct of its guid.
+
+    Without ``guids`` the structs only tell that the catalog holds an entity: their guid is NULL and takes no room.
+    """
     objects = keyed_guids(catalog, object_prefix(host))
+    if not guids:
+        objects = objects.withColumn("guid", F.lit(None).cast("string"))
     for found, columns in (("source", ENDPOINT_COLUMNS[:4]), ("target", ENDPOINT_COLUMNS[4:])):
         edges = _look_up(edges, objects, N.type_name(columns[3]), N.qualified_name(*columns, host), found)
     return edges
@@ -98,13 +105,15 @@ def _linked(found: DataFrame, host: str) -> DataFrame:
     """One row per process of the edges whose two ends the catalog holds, with the ends' names and guids and the number of ``edges``.
 
     Grouping on the process key removes the edges that differ only in URL or
-    dependency type; the representative is the smallest, so reruns agree.
+    dependency type; the representative is the smallest, so reruns agree. The
+    long key is worked out on both sides of the shuffle and not moved by it.
     """
     first = ["referenced_object_name", "referencing_object_name"]
     edge = F.struct(*first, *[c for c in ENDPOINT_COLUMNS if c not in first], "source", "target")
     kind, name = _process_key(host)
     one = (
         found.where("source is not null and target is not null")
+        .repartition(kind, name)
         .groupBy(kind.alias("kind"), name.alias("key"))
         .agg(F.min(edge).alias("edge"), F.count(F.lit(1)).alias("edges"))
         .select("kind", "key", "edge.*", "edges")
@@ -117,9 +126,11 @@ def _linked(found: DataFrame, host: str) -> DataFrame:
     )
 
 
-def linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
-    """Processes whose source and target both exist in the catalog, with the endpoints' guids."""
-    return _linked(with_catalog_ends(edges.select(*ENDPOINT_COLUMNS), catalog, host), host)
+def linked_processes(
+    edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST, guids: bool = True
+) -> DataFrame:
+    """Processes whose source and target both exist in the catalog, with the endpoints' guids if asked for."""
+    return _linked(with_catalog_ends(edges.select(*ENDPOINT_COLUMNS), catalog, host, guids), host)
 
 
 def marked_processes(found: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
@@ -129,10 +140,12 @@ def marked_processes(found: DataFrame, catalog: DataFrame, host: str = rules.WAR
     return marked.withColumn("holds", F.coalesce("holds", F.lit(False)))
 
 
-def new_linked_processes(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
+def new_linked_processes(
+    edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST, guids: bool = True
+) -> DataFrame:
     """Linked processes the catalog does not hold yet."""
     existing = catalog_keys(catalog, process_prefix(host)).toDF("process_type", "process_qualified_name")
-    return linked_processes(edges, catalog, host).join(existing, ["process_type", "process_qualified_name"], "left_anti")
+    return linked_processes(edges, catalog, host, guids).join(existing, ["process_type", "process_qualified_name"], "left_anti")
 
 
 def _entity_ref(side: str, created: str) -> Column:
@@ -171,7 +184,7 @@ def plan_processes(
     One row per process key, so a rerun against the updated catalog plans nothing.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
-    return as_processes(new_linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host), run_ts)
+    return as_processes(new_linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host, guids=False), run_ts)
 
 
 def as_catalog_entities(linked: DataFrame, run_ts: datetime, created_by: str = rules.SYNC_CREATOR) -> DataFrame:
@@ -325,7 +338,7 @@ def stale_catalog_processes(edges: DataFrame, catalog: DataFrame, host: str = ru
 def lineage_drift(edges: DataFrame, catalog: DataFrame, host: str = rules.WAREHOUSE_HOST) -> DataFrame:
     """Per process: recorded by the catalog only, shown by the warehouse only, or both."""
     current = (
-        linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host)
+        linked_processes(edges.select(*ENDPOINT_COLUMNS).distinct(), catalog, host, guids=False)
         .select(F.col("process_type").alias("type_name"), F.col("process_qualified_name").alias("qualified_name"))
         .withColumn("w", F.lit(True))
     )

@@ -194,3 +194,11 @@ def test_long_names_are_not_moved_between_tasks(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moves and not any("process_qualified_name" in line for line in moves)
+
+
+def test_processes_are_grouped_without_moving_their_keys(spark, data_dir):
+    """The shuffle that brings a process's edges together carries neither the long key nor catalog guids."""
+    plan = jobs.plan_processes(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(CASE WHEN" in plan
+    assert "Exchange hashpartitioning(_groupingexpression" not in plan
+    assert "min(guid" not in plan
