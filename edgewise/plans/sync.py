@@ -121,7 +121,7 @@ def _append_missing(
     if linked.isEmpty():
         log.info("no new lineage process to publish")
     else:
-        as_catalog_entities(linked, run_ts).write.mode("append").parquet(catalog_path)
+        as_catalog_entities(linked, run_ts).write.mode("append").option("compression", "zstd").parquet(catalog_path)
     return SyncResult(as_processes(linked, run_ts), report)
 
 

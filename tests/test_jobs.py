@@ -244,3 +244,10 @@ def test_continuous_sync_compares_plans_with_the_catalog_only_after_a_replay(spa
     run(f"{scratch}/replay")
     assert any("type_name" in columns for columns in written)
     assert read_catalog(spark, catalog).count() == size
+
+
+def test_appended_processes_are_stored_with_zstd(spark, root, scratch):
+    catalog = _copy_catalog(spark, root, scratch)
+    jobs.lineage_view(spark, root).write.parquet(f"{scratch}/view")
+    sync.sync_from_view(spark, f"{scratch}/view", catalog, run_ts=T)
+    assert any(path.endswith(".zstd.parquet") for path in read_catalog(spark, catalog).inputFiles())
