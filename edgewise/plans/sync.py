@@ -206,7 +206,7 @@ def mirror_catalog_lineage(
     log.info("%d processes are no longer explained by any edge", deleted.count())
     new_rows = as_catalog_entities(new_linked_processes(edges, catalog, host), run_ts or _utc_now())
     kept = catalog.join(deleted.select("guid"), "guid", "left_anti").select(*catalog.columns)
-    kept.unionByName(new_rows).write.mode("errorifexists").parquet(output_path)
+    kept.unionByName(new_rows).write.mode("errorifexists").option("compression", "zstd").parquet(output_path)
     return read_catalog(spark, output_path)
 
 

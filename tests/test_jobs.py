@@ -251,3 +251,7 @@ def test_appended_processes_are_stored_with_zstd(spark, root, scratch):
     jobs.lineage_view(spark, root).write.parquet(f"{scratch}/view")
     sync.sync_from_view(spark, f"{scratch}/view", catalog, run_ts=T)
     assert any(path.endswith(".zstd.parquet") for path in read_catalog(spark, catalog).inputFiles())
+
+
+def test_mirrored_snapshot_is_stored_with_zstd(spark, root):
+    assert all(path.endswith(".zstd.parquet") for path in jobs.mirror_catalog_lineage(spark, root, T).inputFiles())
